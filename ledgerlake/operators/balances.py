@@ -200,3 +200,112 @@ def reconcile_transfers(transfers: DataFrame, history: DataFrame) -> DataFrame:
                     F.coalesce(F.col("change_total").cast("decimal(28,2)"), zero).alias("change_total")))
     return (both.where(F.col("transfer_total") != F.col("change_total"))
             .withColumn("difference", (F.col("change_total") - F.col("transfer_total")).cast("decimal(29,2)")))
+
+
+# The balance history in plain SQL over views named like the landing tables:
+# copies of an update_seq collapse to the earliest received, updates for
+# unknown accounts or without a balance are dropped, and each remaining update
+# is compared with the one before it (the stored balance for the first).
+AUDIT_BALANCE_UPDATES_SQL = """
+WITH updates_once AS (
+  SELECT update_seq, bank_account_id, new_balance, change_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY update_seq ORDER BY received_at, bank_account_id NULLS FIRST,
+                                 new_balance NULLS FIRST, change_date NULLS FIRST) AS copy_rank
+    FROM balance_update) WHERE copy_rank = 1),
+applied AS (
+  SELECT u.update_seq, u.bank_account_id, u.new_balance, u.change_date,
+         CASE WHEN row_number() OVER (PARTITION BY u.bank_account_id ORDER BY u.update_seq) = 1
+              THEN a.balance_amount
+              ELSE lag(u.new_balance) OVER (PARTITION BY u.bank_account_id ORDER BY u.update_seq) END AS old_balance
+  FROM updates_once u JOIN bank_account_type a ON a.bank_account_id = u.bank_account_id
+  WHERE u.new_balance IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY update_seq) AS BIGINT) AS balance_history_id, bank_account_id,
+       old_balance, new_balance, coalesce(change_date, current_date) AS change_date
+FROM applied
+WHERE old_balance IS NOT NULL AND old_balance <> new_balance
+"""
+
+SET_BALANCES_SQL = """
+SELECT a.bank_account_id, a.account_name, coalesce(l.new_balance, a.balance_amount) AS balance_amount
+FROM bank_account_type a LEFT JOIN (
+  SELECT bank_account_id, arg_max(new_balance, update_seq) AS new_balance
+  FROM balance_update WHERE new_balance IS NOT NULL GROUP BY bank_account_id) l
+ON a.bank_account_id = l.bank_account_id
+"""
+
+DIFF_BALANCES_SQL = f"""
+WITH after AS ({SET_BALANCES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY b.bank_account_id) AS BIGINT) AS balance_history_id, b.bank_account_id,
+       b.balance_amount AS old_balance, a.balance_amount AS new_balance, current_date AS change_date
+FROM bank_account_type b JOIN after a ON a.bank_account_id = b.bank_account_id
+WHERE b.balance_amount IS NOT NULL AND a.balance_amount IS NOT NULL AND b.balance_amount <> a.balance_amount
+"""
+
+BALANCE_AS_OF_SQL = """
+SELECT a.bank_account_id, coalesce(l.new_balance, a.balance_amount) AS balance
+FROM bank_account_type a LEFT JOIN (
+  SELECT bank_account_id, arg_max(new_balance, update_seq) AS new_balance
+  FROM balance_update WHERE new_balance IS NOT NULL AND change_date <= DATE '2022-12-31'
+  GROUP BY bank_account_id) l
+ON a.bank_account_id = l.bank_account_id
+"""
+
+DAILY_BALANCE_SERIES_SQL = """
+WITH days AS (
+  SELECT u.bank_account_id, u.change_date, arg_max(u.new_balance, u.update_seq) AS end_balance
+  FROM balance_update u JOIN bank_account_type a ON a.bank_account_id = u.bank_account_id
+  WHERE u.change_date IS NOT NULL AND u.new_balance IS NOT NULL
+  GROUP BY u.bank_account_id, u.change_date),
+paired AS (
+  SELECT d.bank_account_id, d.change_date, d.end_balance,
+         CASE WHEN row_number() OVER (PARTITION BY d.bank_account_id ORDER BY d.change_date) = 1
+              THEN a.balance_amount
+              ELSE lag(d.end_balance) OVER (PARTITION BY d.bank_account_id ORDER BY d.change_date) END AS prev_balance
+  FROM days d JOIN bank_account_type a ON a.bank_account_id = d.bank_account_id)
+SELECT bank_account_id, change_date, end_balance, prev_balance, end_balance - prev_balance AS day_change
+FROM paired
+"""
+
+ACCOUNT_CHANGE_SUMMARY_SQL = f"""
+WITH history AS ({AUDIT_BALANCE_UPDATES_SQL}),
+closing AS ({SET_BALANCES_SQL}),
+per_account AS (
+  SELECT bank_account_id, count(*) AS changes,
+         sum(CASE WHEN new_balance > old_balance THEN new_balance - old_balance END) AS increases,
+         sum(CASE WHEN new_balance < old_balance THEN new_balance - old_balance END) AS decreases,
+         min(CASE WHEN new_balance < old_balance THEN new_balance - old_balance END) AS largest_drop
+  FROM history GROUP BY bank_account_id)
+SELECT a.bank_account_id, coalesce(p.changes, 0) AS changes,
+       CAST(coalesce(p.increases, 0) AS DECIMAL(28,2)) AS increases,
+       CAST(coalesce(p.decreases, 0) AS DECIMAL(28,2)) AS decreases,
+       p.largest_drop, a.balance_amount AS opening, c.balance_amount AS closing
+FROM bank_account_type a LEFT JOIN per_account p ON p.bank_account_id = a.bank_account_id
+LEFT JOIN closing c ON c.bank_account_id = a.bank_account_id
+"""
+
+POST_TRANSFERS_SQL = """
+WITH kept AS (
+  SELECT DISTINCT w.* FROM wire_transfer w JOIN bank_account_type a ON a.bank_account_id = w.bank_account_id
+  WHERE w.transfer_date IS NOT NULL AND w.transfer_amount IS NOT NULL)
+SELECT k.wire_transfer_id, k.bank_account_id, k.transfer_date, k.transfer_amount,
+       CAST(a.balance_amount + sum(k.transfer_amount) OVER (
+            PARTITION BY k.bank_account_id ORDER BY k.transfer_date, k.wire_transfer_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS new_balance
+FROM kept k JOIN bank_account_type a ON a.bank_account_id = k.bank_account_id
+"""
+
+RECONCILE_TRANSFERS_SQL = f"""
+WITH history AS ({AUDIT_BALANCE_UPDATES_SQL}),
+sent AS (SELECT bank_account_id, sum(transfer_amount) AS transfer_total
+         FROM (SELECT DISTINCT * FROM wire_transfer) GROUP BY bank_account_id),
+changes AS (SELECT bank_account_id, sum(new_balance - old_balance) AS change_total
+            FROM history GROUP BY bank_account_id),
+both_sides AS (
+  SELECT coalesce(s.bank_account_id, c.bank_account_id) AS bank_account_id,
+         CAST(coalesce(s.transfer_total, 0) AS DECIMAL(28,2)) AS transfer_total,
+         CAST(coalesce(c.change_total, 0) AS DECIMAL(28,2)) AS change_total
+  FROM sent s FULL OUTER JOIN changes c ON s.bank_account_id = c.bank_account_id)
+SELECT bank_account_id, transfer_total, change_total,
+       CAST(change_total - transfer_total AS DECIMAL(29,2)) AS difference
+FROM both_sides WHERE transfer_total <> change_total
+"""

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -48,10 +50,16 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "seq_i
     order_cols = _cols(order)
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # The range bounds are sampled from the input, whose row order after a
+    # shuffle varies between evaluations. Checkpointing the tagged rows fixes
+    # one partitioning, so the counts, the offsets and every later reader of
+    # the ids agree, also after an executor is lost.
+    checkpoint_root(df.sparkSession)
     tagged = (ranged
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftrightunsigned(F.col("_mid"), _ROW_BITS))
-              .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))))
+              .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)))
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task window over it is bounded by n.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -137,3 +137,69 @@ def unusual_balance_changes(t: Tables, as_of: dt.date | str | None = None, min_c
                       & (F.col("_a") > 0)))
     return flagged.select("balance_history_id", "bank_account_id", F.col("change").cast("decimal(19,2)"),
                           "typical_change", "spread")
+
+
+def half_up_mean_sql(total: str, count: str) -> str:
+    """SQL for ``total / count`` as decimal(22,6), rounded half away from zero (money totals in cents)."""
+    cents = f"CAST(round({total} * 100) AS HUGEINT)"
+    return (f"CASE WHEN {count} > 0 THEN CAST(CAST(sign({cents}) * ((2 * abs({cents}) * 10000 + {count}) "
+            f"// (2 * {count})) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(22,6)) END")
+
+
+BANK_BALANCE_TOTALS_SQL = f"""
+WITH accounts AS (
+  SELECT l.bank_id, a.bank_account_id, a.balance_amount
+  FROM (SELECT DISTINCT bank_id, bank_account_id FROM bank_acc_link) l
+  JOIN bank_account_type a ON a.bank_account_id = l.bank_account_id),
+per_bank AS (SELECT bank_id, count(*) AS accounts, sum(balance_amount) AS total,
+                    count(balance_amount) AS priced FROM accounts GROUP BY bank_id),
+customers AS (SELECT bank_id, count(DISTINCT user_id) AS customers FROM bank_user_acc_link GROUP BY bank_id)
+SELECT b.bank_id, b.bank_name, coalesce(p.accounts, 0) AS accounts, CAST(p.total AS DECIMAL(28,2)) AS total_balance,
+       {half_up_mean_sql('p.total', 'p.priced')} AS avg_balance, coalesce(c.customers, 0) AS customers
+FROM bank b LEFT JOIN per_bank p ON p.bank_id = b.bank_id LEFT JOIN customers c ON c.bank_id = b.bank_id
+"""
+
+TRANSFER_DAILY_TOTALS_SQL = """
+SELECT transfer_date, count(*) AS transfers,
+       CAST(coalesce(sum(CASE WHEN transfer_amount > 0 THEN transfer_amount END), 0) AS DECIMAL(28,2)) AS credits,
+       CAST(coalesce(sum(CASE WHEN transfer_amount < 0 THEN transfer_amount END), 0) AS DECIMAL(28,2)) AS debits,
+       CAST(coalesce(sum(CASE WHEN transfer_amount > 0 THEN transfer_amount END), 0)
+            + coalesce(sum(CASE WHEN transfer_amount < 0 THEN transfer_amount END), 0) AS DECIMAL(28,2)) AS net,
+       count(DISTINCT bank_account_id) AS accounts
+FROM wire_transfer WHERE transfer_date IS NOT NULL GROUP BY transfer_date
+"""
+
+ACCOUNT_BALANCE_RANK_IN_BANK_SQL = """
+WITH pairs AS (
+  SELECT l.bank_id, a.bank_account_id, a.balance_amount
+  FROM (SELECT DISTINCT bank_id, bank_account_id FROM bank_acc_link) l
+  JOIN bank_account_type a ON a.bank_account_id = l.bank_account_id
+  WHERE a.balance_amount IS NOT NULL)
+SELECT bank_id, bank_account_id, balance_amount,
+       CAST(row_number() OVER (PARTITION BY bank_id ORDER BY balance_amount DESC, bank_account_id) AS INTEGER)
+         AS balance_rank,
+       CASE WHEN sum(balance_amount) OVER (PARTITION BY bank_id) <> 0
+            THEN CAST(balance_amount AS DOUBLE) / CAST(sum(balance_amount) OVER (PARTITION BY bank_id) AS DOUBLE)
+       END AS share
+FROM pairs
+"""
+
+MULTI_BANK_USERS_SQL = """
+SELECT user_id, count(*) AS links, count(DISTINCT bank_id) AS banks, count(*) - count(DISTINCT bank_id) AS repeated_links
+FROM bank_user_acc_link WHERE user_id IN (SELECT user_id FROM user_account)
+GROUP BY user_id HAVING count(*) >= 2
+"""
+
+UNUSUAL_BALANCE_CHANGES_SQL = f"""
+WITH history AS ({balances.AUDIT_BALANCE_UPDATES_SQL}),
+sized AS (SELECT *, new_balance - old_balance AS change, abs(new_balance - old_balance) AS a,
+                 count(*) OVER (PARTITION BY bank_account_id) AS n FROM history),
+busy AS (SELECT * FROM sized WHERE n >= 10),
+med AS (SELECT bank_account_id, quantile_cont(a, 0.5) AS m FROM busy GROUP BY bank_account_id),
+dev AS (SELECT b.*, m.m, abs(b.a - m.m) AS d FROM busy b JOIN med m USING (bank_account_id)),
+mad AS (SELECT bank_account_id, quantile_cont(d, 0.5) AS s FROM dev GROUP BY bank_account_id)
+SELECT d.balance_history_id, d.bank_account_id, d.change, CAST(d.m AS DECIMAL(22,6)) AS typical_change,
+       CAST(x.s AS DECIMAL(22,6)) AS spread
+FROM dev d JOIN mad x USING (bank_account_id)
+WHERE d.a > d.m + 5 * x.s AND d.a > 0
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import name_key
-from ledgerlake.operators.balances import audit_balance_updates
+from ledgerlake.operators.balances import AUDIT_BALANCE_UPDATES_SQL, audit_balance_updates
 from ledgerlake.operators.joins import (
     category_rows, label_groups, purchase_rows, replicated_join, with_tiers,
 )
@@ -57,6 +57,17 @@ def balance_history(t: Tables, as_of: dt.date | str | None = None, salts: int =
                     "account_name", "change_date"))
 
 
+BALANCE_HISTORY_SQL = f"""
+WITH history AS ({AUDIT_BALANCE_UPDATES_SQL})
+SELECT u.user_first_name, u.user_last_name, h.old_balance, h.new_balance, b.bank_name, a.account_name, h.change_date
+FROM user_account u JOIN bank_user_acc_link ul ON ul.user_id = u.user_id
+JOIN bank b ON b.bank_id = ul.bank_id
+JOIN bank_acc_link al ON al.bank_id = b.bank_id
+JOIN bank_account_type a ON a.bank_account_id = al.bank_account_id
+JOIN history h ON h.bank_account_id = a.bank_account_id
+"""
+
+
 def max_balance_change(t: Tables, day: dt.date | str = DEFAULT_CHANGE_DAY,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """The largest signed change recorded on ``day``; one row, NULL if none."""
@@ -64,6 +75,13 @@ def max_balance_change(t: Tables, day: dt.date | str = DEFAULT_CHANGE_DAY,
     return h.agg(F.max(F.col("new_balance") - F.col("old_balance")).alias("difference_new_old_highest"))
 
 
+MAX_BALANCE_CHANGE_SQL = f"""
+WITH history AS ({AUDIT_BALANCE_UPDATES_SQL})
+SELECT max(new_balance - old_balance) AS difference_new_old_highest
+FROM history WHERE change_date = DATE '2021-02-24'
+"""
+
+
 def user_tiers(t: Tables) -> DataFrame:
     """Every user with contact details and both tier flags, users in neither tier kept."""
     return with_tiers(t).select("user_first_name", "user_last_name", "user_email", "user_phone_number",

@@ -252,3 +252,193 @@ def transactions_without_purchase(t: Tables) -> DataFrame:
     return (t.user_transaction.join(t.purchase.select("transaction_id"), "transaction_id", "left_anti")
             .dropDuplicates(["transaction_id"]))
 
+
+
+# Reference SQL over views named like the landing tables. The purchase join is
+# user, transaction, purchase and vendor, inner throughout; a category is the
+# description lower-cased with trailing spaces removed, labelled by the
+# smallest raw spelling.
+_PURCHASE_JOIN_SQL = """
+SELECT u.user_id, u.user_first_name, u.user_last_name, t.transaction_id, t.transaction_description,
+       t.transaction_date, p.purchase_id, p.vendor_id, p.product_name, p.product_price, v.vendor_name
+FROM user_account u JOIN user_transaction t ON u.user_id = t.user_id
+JOIN purchase p ON t.transaction_id = p.transaction_id
+JOIN vendor v ON v.vendor_id = p.vendor_id
+"""
+_CATEGORY_KEY_SQL = "lower(rtrim(transaction_description, ' '))"
+
+MONTHLY_CATEGORY_SPEND_SQL = f"""
+WITH j AS ({_PURCHASE_JOIN_SQL}),
+labels AS (SELECT {_CATEGORY_KEY_SQL} AS k, min(transaction_description) AS label FROM j
+           WHERE transaction_date IS NOT NULL GROUP BY 1)
+SELECT date_trunc('month', j.transaction_date)::DATE AS month, l.label AS transaction_description,
+       CAST(sum(j.product_price) AS DECIMAL(28,2)) AS spend, count(j.product_price) AS purchases
+FROM j JOIN labels l ON l.k IS NOT DISTINCT FROM lower(rtrim(j.transaction_description, ' '))
+WHERE j.transaction_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+USER_MONTHLY_SPEND_SQL = """
+SELECT t.user_id, date_trunc('month', t.transaction_date)::DATE AS month,
+       CAST(sum(p.product_price) AS DECIMAL(28,2)) AS spend, count(*) AS purchases,
+       count(DISTINCT t.transaction_id) AS transactions
+FROM user_transaction t JOIN purchase p ON p.transaction_id = t.transaction_id
+WHERE t.transaction_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+VENDOR_SPEND_RANKING_SQL = """
+WITH totals AS (
+  SELECT p.vendor_id, v.vendor_name, CAST(sum(p.product_price) AS DECIMAL(28,2)) AS spend, count(*) AS purchases
+  FROM purchase p JOIN vendor v ON v.vendor_id = p.vendor_id GROUP BY 1, 2),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY spend DESC NULLS LAST, vendor_id) AS INTEGER) AS spend_rank, *
+           FROM totals)
+SELECT spend_rank, vendor_id, vendor_name, spend, purchases FROM ranked WHERE spend_rank <= 20
+"""
+
+TOP_SPENDERS_SQL = """
+WITH spend AS (
+  SELECT u.user_id, u.user_first_name, u.user_last_name, CAST(sum(p.product_price) AS DECIMAL(28,2)) AS spend
+  FROM user_account u JOIN user_transaction t ON u.user_id = t.user_id
+  JOIN purchase p ON p.transaction_id = t.transaction_id GROUP BY 1, 2, 3),
+tiers AS (
+  SELECT user_id, 'free' AS tier FROM free_account WHERE user_id IN (SELECT user_id FROM user_account)
+  UNION SELECT user_id, 'paid' FROM paid_account WHERE user_id IN (SELECT user_id FROM user_account)
+  UNION SELECT user_id, 'none' FROM user_account
+    WHERE user_id NOT IN (SELECT user_id FROM free_account) AND user_id NOT IN (SELECT user_id FROM paid_account)),
+ranked AS (
+  SELECT t.tier, CAST(row_number() OVER (PARTITION BY t.tier ORDER BY s.spend DESC NULLS LAST, s.user_id) AS INTEGER)
+           AS spend_rank, s.user_id, s.user_first_name, s.user_last_name, s.spend
+  FROM spend s JOIN tiers t ON t.user_id = s.user_id)
+SELECT * FROM ranked WHERE spend_rank <= 10
+"""
+
+CATEGORY_SPEND_SHARE_SQL = f"""
+WITH j AS ({_PURCHASE_JOIN_SQL}),
+g AS (SELECT min(transaction_description) AS transaction_description,
+             CAST(sum(product_price) AS DECIMAL(28,2)) AS sum_of_category, count(product_price) AS purchases
+      FROM j GROUP BY {_CATEGORY_KEY_SQL})
+SELECT transaction_description, sum_of_category, purchases,
+       CASE WHEN sum(sum_of_category) OVER () <> 0 AND sum_of_category IS NOT NULL
+            THEN CAST(sum_of_category AS DOUBLE) / CAST(sum(sum_of_category) OVER () AS DOUBLE) END AS share
+FROM g
+"""
+
+CATEGORY_SPEND_BY_TIER_SQL = f"""
+WITH j AS ({_PURCHASE_JOIN_SQL}),
+labels AS (SELECT {_CATEGORY_KEY_SQL} AS k, min(transaction_description) AS label FROM j GROUP BY 1),
+tiers AS (
+  SELECT user_id, 'free' AS tier FROM free_account
+  UNION SELECT user_id, 'paid' FROM paid_account
+  UNION SELECT user_id, 'none' FROM user_account
+    WHERE user_id NOT IN (SELECT user_id FROM free_account) AND user_id NOT IN (SELECT user_id FROM paid_account))
+SELECT t.tier, l.label AS transaction_description, CAST(sum(j.product_price) AS DECIMAL(28,2)) AS spend,
+       count(j.product_price) AS purchases, count(DISTINCT j.user_id) AS buyers
+FROM j JOIN tiers t ON t.user_id = j.user_id
+JOIN labels l ON l.k IS NOT DISTINCT FROM lower(rtrim(j.transaction_description, ' '))
+GROUP BY 1, 2
+"""
+
+_VENDOR_CATEGORY_JOIN_SQL = """
+SELECT p.*, t.transaction_description FROM purchase p
+JOIN user_transaction t ON t.transaction_id = p.transaction_id
+JOIN vendor v ON v.vendor_id = p.vendor_id
+"""
+
+VENDOR_SPEND_BY_CATEGORY_SQL = f"""
+WITH j AS ({_VENDOR_CATEGORY_JOIN_SQL}),
+labels AS (SELECT {_CATEGORY_KEY_SQL} AS k, min(transaction_description) AS label FROM j GROUP BY 1),
+g AS (SELECT j.vendor_id, l.label AS transaction_description, CAST(sum(j.product_price) AS DECIMAL(28,2)) AS spend,
+             count(*) AS purchases
+      FROM j JOIN labels l ON l.k IS NOT DISTINCT FROM lower(rtrim(j.transaction_description, ' '))
+      GROUP BY 1, 2)
+SELECT vendor_id, transaction_description, spend, purchases,
+       CASE WHEN sum(spend) OVER (PARTITION BY vendor_id) <> 0
+            THEN CAST(spend AS DOUBLE) / CAST(sum(spend) OVER (PARTITION BY vendor_id) AS DOUBLE) END AS share
+FROM g
+"""
+
+VENDOR_PRIMARY_CATEGORY_SQL = f"""
+WITH j AS (SELECT * FROM ({_VENDOR_CATEGORY_JOIN_SQL}) WHERE transaction_description IS NOT NULL),
+labels AS (SELECT {_CATEGORY_KEY_SQL} AS k, min(transaction_description) AS label FROM j GROUP BY 1),
+g AS (SELECT j.vendor_id, l.label, count(*) AS n
+      FROM j JOIN labels l ON l.k = lower(rtrim(j.transaction_description, ' ')) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY vendor_id ORDER BY n DESC, label) AS pos,
+             sum(n) OVER (PARTITION BY vendor_id) AS total FROM g)
+SELECT vendor_id, label AS transaction_description, n AS category_purchases, CAST(n AS DOUBLE) / total AS purity
+FROM r WHERE pos = 1
+"""
+
+PRICE_BAND_HISTOGRAM_SQL = f"""
+WITH j AS (SELECT p.*, t.transaction_description FROM purchase p
+           JOIN user_transaction t ON t.transaction_id = p.transaction_id),
+labels AS (SELECT {_CATEGORY_KEY_SQL} AS k, min(transaction_description) AS label FROM j GROUP BY 1)
+SELECT l.label AS transaction_description,
+       CASE WHEN product_price IS NULL THEN 'unpriced' WHEN product_price < 0 THEN 'refund'
+            WHEN product_price < 10 THEN 'under_10' WHEN product_price < 25 THEN '10_to_25'
+            WHEN product_price < 100 THEN '25_to_100' WHEN product_price < 1000 THEN '100_to_1000'
+            ELSE '1000_plus' END AS band,
+       count(*) AS purchases, CAST(sum(product_price) AS DECIMAL(28,2)) AS spend
+FROM j JOIN labels l ON l.k IS NOT DISTINCT FROM lower(rtrim(j.transaction_description, ' '))
+GROUP BY 1, 2
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+WITH d AS (SELECT user_id, min(transaction_date) AS first_day, max(transaction_date) AS last_day,
+                  count(DISTINCT transaction_date) AS active_days
+           FROM user_transaction WHERE transaction_date IS NOT NULL GROUP BY user_id),
+s AS (SELECT t.user_id, sum(p.product_price) AS spend
+      FROM user_transaction t JOIN purchase p ON p.transaction_id = t.transaction_id GROUP BY t.user_id)
+SELECT u.user_id, d.first_day, d.last_day, coalesce(d.active_days, 0) AS active_days,
+       CASE WHEN d.active_days >= 2 THEN CAST(d.last_day - d.first_day AS DOUBLE) / (d.active_days - 1) END
+         AS mean_gap_days,
+       CAST(coalesce(s.spend, 0) AS DECIMAL(28,2)) AS spend
+FROM user_account u LEFT JOIN d ON d.user_id = u.user_id LEFT JOIN s ON s.user_id = u.user_id
+"""
+
+LARGEST_PURCHASE_PER_CATEGORY_SQL = f"""
+WITH j AS (SELECT p.*, t.transaction_description, {_CATEGORY_KEY_SQL} AS k FROM purchase p
+           JOIN user_transaction t ON t.transaction_id = p.transaction_id),
+tops AS (SELECT k, max(product_price) AS top, min(transaction_description) AS label FROM j GROUP BY k)
+SELECT DISTINCT tops.label AS transaction_description, j.purchase_id, j.product_name, j.product_price, v.vendor_name
+FROM (SELECT DISTINCT purchase_id, vendor_id, transaction_id, product_name, product_price, transaction_description, k
+      FROM j) j
+JOIN tops ON tops.k IS NOT DISTINCT FROM j.k AND j.product_price = tops.top
+LEFT JOIN vendor v ON v.vendor_id = j.vendor_id
+"""
+
+CATEGORY_YEARLY_GROWTH_SQL = f"""
+WITH j AS (SELECT * FROM ({_PURCHASE_JOIN_SQL}) WHERE transaction_date IS NOT NULL),
+labels AS (SELECT {_CATEGORY_KEY_SQL} AS k, min(transaction_description) AS label FROM j GROUP BY 1),
+y AS (SELECT l.k, l.label, CAST(year(j.transaction_date) AS INTEGER) AS year,
+             CAST(sum(j.product_price) AS DECIMAL(28,2)) AS spend
+      FROM j JOIN labels l ON l.k IS NOT DISTINCT FROM lower(rtrim(j.transaction_description, ' '))
+      GROUP BY 1, 2, 3)
+SELECT a.label AS transaction_description, a.year, a.spend, b.spend AS prev_spend,
+       CASE WHEN b.spend IS NOT NULL AND b.spend <> 0 THEN CAST(a.spend AS DOUBLE) / CAST(b.spend AS DOUBLE) - 1 END
+         AS growth
+FROM y a LEFT JOIN y b ON b.k IS NOT DISTINCT FROM a.k AND b.year = a.year - 1
+"""
+
+VENDOR_CHAIN_SPEND_SQL = """
+SELECT min(v.vendor_name) AS vendor_name, count(DISTINCT v.vendor_id) AS vendor_rows,
+       CAST(sum(p.product_price) AS DECIMAL(28,2)) AS spend, count(*) AS purchases
+FROM purchase p JOIN vendor v ON v.vendor_id = p.vendor_id
+GROUP BY lower(rtrim(v.vendor_name, ' '))
+"""
+
+ROLLING_30D_USER_SPEND_SQL = """
+WITH daily AS (
+  SELECT t.user_id, t.transaction_date AS day, sum(p.product_price) AS day_spend, count(*) AS n
+  FROM user_transaction t JOIN purchase p ON p.transaction_id = t.transaction_id
+  WHERE t.transaction_date IS NOT NULL AND p.product_price IS NOT NULL GROUP BY 1, 2)
+SELECT a.user_id, a.day, CAST(a.day_spend AS DECIMAL(28,2)) AS day_spend,
+       CAST(sum(b.day_spend) AS DECIMAL(28,2)) AS spend_30d, sum(b.n) AS purchases_30d
+FROM daily a JOIN daily b ON b.user_id = a.user_id AND b.day BETWEEN a.day - INTERVAL 29 DAY AND a.day
+GROUP BY a.user_id, a.day, a.day_spend
+"""
+
+TRANSACTIONS_WITHOUT_PURCHASE_SQL = """
+SELECT DISTINCT t.transaction_id, t.user_id, t.transaction_description, t.transaction_date
+FROM user_transaction t WHERE t.transaction_id NOT IN (SELECT transaction_id FROM purchase)
+"""
