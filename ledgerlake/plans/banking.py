@@ -195,9 +195,11 @@ WITH history AS ({balances.AUDIT_BALANCE_UPDATES_SQL}),
 sized AS (SELECT *, new_balance - old_balance AS change, abs(new_balance - old_balance) AS a,
                  count(*) OVER (PARTITION BY bank_account_id) AS n FROM history),
 busy AS (SELECT * FROM sized WHERE n >= 10),
-med AS (SELECT bank_account_id, quantile_cont(a, 0.5) AS m FROM busy GROUP BY bank_account_id),
+med AS (SELECT bank_account_id, CAST(quantile_cont(CAST(a AS DOUBLE), 0.5) AS DECIMAL(22,6)) AS m
+         FROM busy GROUP BY bank_account_id),
 dev AS (SELECT b.*, m.m, abs(b.a - m.m) AS d FROM busy b JOIN med m USING (bank_account_id)),
-mad AS (SELECT bank_account_id, quantile_cont(d, 0.5) AS s FROM dev GROUP BY bank_account_id)
+mad AS (SELECT bank_account_id, CAST(quantile_cont(CAST(d AS DOUBLE), 0.5) AS DECIMAL(22,6)) AS s
+         FROM dev GROUP BY bank_account_id)
 SELECT d.balance_history_id, d.bank_account_id, d.change, CAST(d.m AS DECIMAL(22,6)) AS typical_change,
        CAST(x.s AS DECIMAL(22,6)) AS spread
 FROM dev d JOIN mad x USING (bank_account_id)
