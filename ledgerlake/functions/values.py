@@ -21,7 +21,7 @@ def to_money(col: str | Column) -> Column:
 
 def parse_us_date(col: str | Column) -> Column:
     """Month-first text (``MM/dd/yyyy``) to a date; unparsable text gives NULL."""
-    return F.try_to_date(_c(col), F.lit(US_DATE))
+    return F.try_to_date(_c(col), US_DATE)
 
 
 def format_us_date(col: str | Column) -> Column:
