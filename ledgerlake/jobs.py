@@ -260,3 +260,70 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_user_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_user_clusters(_t(spark, tables_dir))
+
+
+# Table-level jobs ----------------------------------------------------------------------
+
+def assign_ids(spark: SparkSession, tables_dir: str, last_id: int = 0) -> DataFrame:
+    """Every purchase row with a dense ``seq_id`` in (purchase_id, transaction_id, vendor_id, price, name) order."""
+    from ledgerlake.operators.ordering import dense_ids
+    from pyspark.sql import functions as F
+    order = [F.col(c).asc_nulls_first() for c in
+             ("purchase_id", "transaction_id", "vendor_id", "product_price", "product_name")]
+    return dense_ids(_t(spark, tables_dir).purchase, order, id_col="seq_id", start=last_id).select(
+        "seq_id", "purchase_id", "vendor_id", "transaction_id", "product_name", "product_price")
+
+
+def conform_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing table read with its own footer schema and conformed to the declared one; a summary per table."""
+    return quality.conform_summary(spark, tables_dir)
+
+
+def dedupe_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every landing table without exact copies and report rows before and after."""
+    return quality.dedupe_tables(_t(spark, tables_dir), out_dir or fresh_dir(spark, "deduped"))
+
+
+def cluster_by_date(spark: SparkSession, tables_dir: str, start: Date = "2022-01-01", end: Date = "2022-03-31",
+                    out_dir: str | None = None) -> DataFrame:
+    """Write transactions and transfers laid out by month, then read the rows of ``[start, end]`` back."""
+    from ledgerlake.sources import layout
+    from pyspark.sql import functions as F
+    t = _t(spark, tables_dir)
+    out = out_dir or fresh_dir(spark, "by-month")
+    layout.write_by_month(t.user_transaction, "transaction_date", f"{out}/user_transaction")
+    layout.write_by_month(t.wire_transfer, "transfer_date", f"{out}/wire_transfer")
+    txs = layout.read_by_month(spark, "user_transaction", f"{out}/user_transaction", "transaction_date", start, end)
+    wires = layout.read_by_month(spark, "wire_transfer", f"{out}/wire_transfer", "transfer_date", start, end)
+    return (txs.select(F.lit("transaction").alias("source"), F.col("transaction_id").alias("row_id"),
+                       F.col("user_id").alias("account_or_user"), F.col("transaction_date").alias("day"))
+            .unionByName(wires.select(F.lit("transfer").alias("source"), F.col("wire_transfer_id").alias("row_id"),
+                                      F.col("bank_account_id").alias("account_or_user"),
+                                      F.col("transfer_date").alias("day"))))
+
+
+def cluster_by_name(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the vendor table range-clustered by name and return what was written."""
+    from ledgerlake.sources import layout
+    from ledgerlake.sources.schema import SCHEMAS
+    out = out_dir or fresh_dir(spark, "vendor-by-name")
+    layout.write_clustered_by_name(_t(spark, tables_dir).vendor, "vendor_name", out)
+    return spark.read.schema(SCHEMAS["vendor"]).parquet(out)
+
+
+ASSIGN_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY purchase_id NULLS FIRST, transaction_id NULLS FIRST, vendor_id NULLS FIRST,
+                                        product_price NULLS FIRST, product_name NULLS FIRST) AS BIGINT) AS seq_id,
+       purchase_id, vendor_id, transaction_id, product_name, product_price
+FROM purchase
+"""
+
+CLUSTER_BY_DATE_SQL = """
+SELECT 'transaction' AS source, transaction_id AS row_id, user_id AS account_or_user, transaction_date AS day
+FROM user_transaction WHERE transaction_date BETWEEN DATE '2022-01-01' AND DATE '2022-03-31'
+UNION ALL
+SELECT 'transfer', wire_transfer_id, bank_account_id, transfer_date
+FROM wire_transfer WHERE transfer_date BETWEEN DATE '2022-01-01' AND DATE '2022-03-31'
+"""
+
+CLUSTER_BY_NAME_SQL = "SELECT vendor_id, vendor_name, vendor_email, vendor_phone_number FROM vendor"
