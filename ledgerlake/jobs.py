@@ -327,3 +327,139 @@ FROM wire_transfer WHERE transfer_date BETWEEN DATE '2022-01-01' AND DATE '2022-
 """
 
 CLUSTER_BY_NAME_SQL = "SELECT vendor_id, vendor_name, vendor_email, vendor_phone_number FROM vendor"
+
+
+# Streaming jobs: the landing table is read as a stream to its end --------------------------
+
+def stream_balance_changes(spark: SparkSession, tables_dir: str, as_of: Date = None, out_dir: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Balance history kept current from the update stream; stale updates go to rejects."""
+    from ledgerlake.streaming import feeds
+    out = out_dir or fresh_dir(spark, "stream-changes")
+    feeds.balance_changes(spark, tables_dir, _t(spark, tables_dir).bank_account_type, out, as_of, files_per_trigger)
+    return feeds.history_written(spark, out)
+
+
+def stream_balance_alerts(spark: SparkSession, tables_dir: str, threshold: str = "10000.00", as_of: Date = None,
+                          out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    return feeds.balance_alerts(spark, tables_dir, _t(spark, tables_dir).bank_account_type,
+                                out_dir or fresh_dir(spark, "stream-alerts"), threshold, as_of)
+
+
+def stream_dedupe_balance_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    return feeds.dedupe_updates(spark, tables_dir, out_dir or fresh_dir(spark, "stream-dedupe"))
+
+
+def stream_daily_update_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    return feeds.daily_update_counts(spark, tables_dir, out_dir or fresh_dir(spark, "stream-daily"))
+
+
+def stream_account_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    return feeds.account_snapshot(spark, tables_dir, _t(spark, tables_dir).bank_account_type,
+                                  out_dir or fresh_dir(spark, "stream-snapshot"))
+
+
+def stream_category_spend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    t = _t(spark, tables_dir)
+    return feeds.category_spend(spark, tables_dir, t.user_transaction, t.user_account, t.vendor,
+                                out_dir or fresh_dir(spark, "stream-category"))
+
+
+def stream_user_spend_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    return feeds.user_spend_totals(spark, tables_dir, _t(spark, tables_dir).user_transaction,
+                                   out_dir or fresh_dir(spark, "stream-users"))
+
+
+def stream_transfer_daily_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    return feeds.transfer_daily_totals(spark, tables_dir, out_dir or fresh_dir(spark, "stream-transfers"))
+
+
+def stream_purchase_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from ledgerlake.streaming import feeds
+    t = _t(spark, tables_dir)
+    return feeds.purchase_ingest(spark, tables_dir, t.user_transaction, t.vendor,
+                                 out_dir or fresh_dir(spark, "stream-ingest"))
+
+
+# The final result of each stream, stated as SQL over the whole table.
+_ARRIVALS_SQL = """
+WITH u AS (
+  SELECT b.update_seq, b.bank_account_id, b.new_balance, coalesce(b.change_date, current_date) AS change_date,
+         b.received_at, a.balance_amount
+  FROM balance_update b JOIN bank_account_type a ON a.bank_account_id = b.bank_account_id
+  WHERE b.new_balance IS NOT NULL),
+m AS (SELECT *, max(update_seq) OVER (PARTITION BY bank_account_id ORDER BY received_at, update_seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM u),
+ap AS (SELECT *, CASE WHEN row_number() OVER w = 1 THEN balance_amount ELSE lag(new_balance) OVER w END AS old_balance
+       FROM m WHERE prev_max IS NULL OR update_seq > prev_max
+       WINDOW w AS (PARTITION BY bank_account_id ORDER BY received_at, update_seq))
+SELECT * FROM ap WHERE old_balance IS NOT NULL AND old_balance <> new_balance
+"""
+
+STREAM_BALANCE_CHANGES_SQL = f"""
+SELECT update_seq, update_seq AS balance_history_id, bank_account_id, old_balance, new_balance, change_date
+FROM ({_ARRIVALS_SQL})
+"""
+
+STREAM_BALANCE_ALERTS_SQL = f"""
+SELECT update_seq, bank_account_id, old_balance, new_balance, new_balance - old_balance AS delta,
+       CASE WHEN new_balance > old_balance THEN 'up' ELSE 'down' END AS direction
+FROM ({_ARRIVALS_SQL}) WHERE abs(new_balance - old_balance) >= 10000.00
+"""
+
+_FIRST_COPIES_SQL = """
+SELECT update_seq, bank_account_id, new_balance, change_date, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY update_seq ORDER BY received_at, bank_account_id NULLS FIRST,
+                               new_balance NULLS FIRST, change_date NULLS FIRST) AS copy_rank
+  FROM balance_update) WHERE copy_rank = 1
+"""
+
+STREAM_DEDUPE_BALANCE_UPDATES_SQL = _FIRST_COPIES_SQL
+
+STREAM_DAILY_UPDATE_COUNTS_SQL = f"""
+SELECT change_date, count(*) AS updates, count(DISTINCT bank_account_id) AS accounts,
+       CAST(sum(CASE WHEN received_at > CAST(change_date + INTERVAL 2 DAY AS TIMESTAMPTZ) THEN 1 ELSE 0 END)
+            AS BIGINT) AS late_updates
+FROM ({_FIRST_COPIES_SQL}) WHERE change_date IS NOT NULL GROUP BY change_date
+"""
+
+STREAM_ACCOUNT_SNAPSHOT_SQL = """
+SELECT a.bank_account_id, a.account_name, coalesce(l.new_balance, a.balance_amount) AS balance_amount,
+       l.last_update_seq
+FROM bank_account_type a LEFT JOIN (
+  SELECT bank_account_id, arg_max(new_balance, update_seq) AS new_balance, max(update_seq) AS last_update_seq
+  FROM balance_update WHERE new_balance IS NOT NULL GROUP BY bank_account_id) l
+ON a.bank_account_id = l.bank_account_id
+"""
+
+STREAM_CATEGORY_SPEND_SQL = """
+SELECT min(t.transaction_description) AS transaction_description,
+       CAST(sum(p.product_price) AS DECIMAL(28,2)) AS sum_of_category, count(p.product_price) AS purchases
+FROM user_account u JOIN user_transaction t ON u.user_id = t.user_id
+JOIN purchase p ON t.transaction_id = p.transaction_id
+JOIN vendor v ON v.vendor_id = p.vendor_id
+GROUP BY lower(rtrim(t.transaction_description, ' '))
+"""
+
+STREAM_USER_SPEND_TOTALS_SQL = """
+SELECT t.user_id, CAST(sum(p.product_price) AS DECIMAL(28,2)) AS spend, count(*) AS purchases
+FROM purchase p JOIN user_transaction t ON t.transaction_id = p.transaction_id GROUP BY t.user_id
+"""
+
+STREAM_PURCHASE_INGEST_SQL = """
+SELECT DISTINCT p.* FROM purchase p
+WHERE p.purchase_id IS NOT NULL AND p.vendor_id IS NOT NULL AND p.transaction_id IS NOT NULL
+  AND p.product_name IS NOT NULL AND p.product_price IS NOT NULL
+  AND length(p.product_name) <= 255 AND abs(p.product_price) <= 9999.99
+  AND abs(p.purchase_id) <= 999999999999 AND abs(p.vendor_id) <= 999999999999
+  AND abs(p.transaction_id) <= 999999999999
+  AND p.vendor_id IN (SELECT vendor_id FROM vendor)
+  AND p.transaction_id IN (SELECT transaction_id FROM user_transaction)
+"""

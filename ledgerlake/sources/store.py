@@ -72,9 +72,9 @@ class Store:
 
     # Tables --------------------------------------------------------------------
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of ``name`` from recorded batches, typed by its declared schema."""
-        schema = SCHEMAS[name]
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of ``name`` from recorded batches, typed by its declared (or the given) schema."""
+        schema = schema or SCHEMAS[name]
         attempts = self._attempts(name)
         if not attempts:
             return self.spark.createDataFrame([], schema)
@@ -97,9 +97,12 @@ class Store:
     def new_attempt(self, batch_id: str) -> str:
         return f"{batch_id}.{uuid.uuid4().hex[:12]}"
 
-    def write_rows(self, name: str, attempt: str, rows: DataFrame) -> None:
+    def write_rows(self, name: str, attempt: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write one attempt's rows of a table into the attempt's own, new partition folder."""
-        rows.write.mode("errorifexists").parquet(os.path.join(self.root, name, f"attempt={attempt}"))
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(os.path.join(self.root, name, f"attempt={attempt}"))
 
     def attempt_rows(self, name: str, attempt: str, schema: T.StructType) -> DataFrame:
         """What one attempt wrote to ``name`` (recorded or not), read back."""

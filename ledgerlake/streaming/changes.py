@@ -1,0 +1,150 @@
+"""Streaming change capture over the balance update feed.
+
+The original trigger recorded a history row per update that changed a
+balance. On a stream, updates arrive in ``received_at`` order, late and
+sometimes twice. Per account, :func:`capture_changes` applies an update only
+if its ``update_seq`` is above the last applied one (otherwise it is a
+``stale`` reject) and emits a history row when the balance really changes.
+
+The per-account state (last applied sequence and balance, in integer cents)
+lives in Spark's state store through ``applyInPandasWithState``, so it is
+checkpointed with the stream's offsets and survives restarts; it has no
+timeout, because forgetting an account would lose its balance. Each group's
+rows in a micro-batch are processed as numpy arrays, not row by row.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ledgerlake.functions.values import stamp_date
+
+CAPTURE_SCHEMA = T.StructType([
+    T.StructField("update_seq", T.LongType()),
+    T.StructField("bank_account_id", T.LongType()),
+    T.StructField("old_cents", T.LongType()),
+    T.StructField("new_cents", T.LongType()),
+    T.StructField("change_date", T.DateType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("last_cents", T.LongType()),
+    T.StructField("known", T.BooleanType()),
+])
+STALE = "stale"
+_NO_SEQ = np.iinfo(np.int64).min
+
+
+def _cents(col: str) -> F.Column:
+    return (F.col(col) * 100).cast("long")
+
+
+def _money(col: str) -> F.Column:
+    return (F.col(col).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+
+def _apply_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.sort_values(["received_at", "update_seq"], kind="stable").reset_index(drop=True)
+    if state.exists:
+        last_seq, last_cents, known = state.get
+    else:
+        opening = pdf["open_cents"].iloc[0]
+        last_seq, known = None, not pd.isna(opening)
+        last_cents = int(opening) if known else None
+    seqs = pdf["update_seq"].to_numpy(dtype=np.int64)
+    news = pdf["new_cents"].to_numpy(dtype=np.int64)
+    start = _NO_SEQ if last_seq is None else int(last_seq)
+    before = np.maximum(np.concatenate([[start], np.maximum.accumulate(seqs)[:-1]]), start)
+    applied = seqs > before
+    applied_idx = np.flatnonzero(applied)
+    olds = np.empty(len(applied_idx), dtype=np.int64)
+    old_known = np.ones(len(applied_idx), dtype=bool)
+    if len(applied_idx):
+        olds[1:] = news[applied_idx[:-1]]
+        olds[0] = last_cents if known else 0
+        old_known[0] = bool(known)
+    changed = old_known & (olds != news[applied_idx])
+    rows = applied_idx[changed]
+    stale = np.flatnonzero(~applied)
+    emitted = pd.DataFrame({
+        "update_seq": seqs[rows],
+        "bank_account_id": np.full(len(rows), key[0], dtype=np.int64),
+        "old_cents": pd.array(olds[changed], dtype="Int64"),
+        "new_cents": news[rows],
+        "change_date": pdf["change_date"].iloc[rows].to_numpy(),
+        "received_at": pdf["received_at"].iloc[rows].to_numpy(),
+        "reason": pd.Series([None] * len(rows), dtype=object),
+    })
+    rejected = pd.DataFrame({
+        "update_seq": seqs[stale],
+        "bank_account_id": np.full(len(stale), key[0], dtype=np.int64),
+        "old_cents": pd.array([pd.NA] * len(stale), dtype="Int64"),
+        "new_cents": news[stale],
+        "change_date": pdf["change_date"].iloc[stale].to_numpy(),
+        "received_at": pdf["received_at"].iloc[stale].to_numpy(),
+        "reason": pd.Series([STALE] * len(stale), dtype=object),
+    })
+    out = pd.concat([emitted, rejected], ignore_index=True)
+    if len(applied_idx):
+        last_seq = int(seqs[applied_idx[-1]])
+        last_cents, known = int(news[applied_idx[-1]]), True
+    state.update((last_seq, last_cents, known))
+    yield out
+
+
+def capture_changes(updates: DataFrame, accounts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Applied changes and stale rejects of an update stream, one row per non-ignored update.
+
+    ``updates`` is a (streaming) balance_update DataFrame and ``accounts``
+    the static bank_account_type giving opening balances. Updates for
+    unknown accounts or without a new balance are dropped. Columns:
+    update_seq, bank_account_id, old_balance, new_balance, change_date,
+    received_at and reason (NULL for a change, 'stale' for a reject).
+    """
+    opening = accounts.select("bank_account_id", _cents("balance_amount").alias("open_cents"))
+    ready = (updates.where(F.col("new_balance").isNotNull())
+             .join(opening, "bank_account_id")
+             .select("bank_account_id", "update_seq", _cents("new_balance").alias("new_cents"),
+                     F.coalesce(F.col("change_date"), stamp_date(as_of)).alias("change_date"),
+                     "received_at", "open_cents"))
+    captured = ready.groupBy("bank_account_id").applyInPandasWithState(
+        _apply_updates, CAPTURE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return captured.select("update_seq", "bank_account_id", _money("old_cents").alias("old_balance"),
+                           _money("new_cents").alias("new_balance"), "change_date", "received_at", "reason")
+
+
+FIRST_COPY_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+_COPY_ORDER = ["received_at", "bank_account_id", "new_balance", "change_date"]
+
+
+def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        yield pdf.iloc[0:0]
+        return
+    state.update((True,))
+    yield pdf.sort_values(_COPY_ORDER, na_position="first", kind="stable").iloc[0:1]
+
+
+def ordered_first_copies(updates: DataFrame) -> DataFrame:
+    """Each update_seq once: its earliest received copy; later copies, however late, are dropped.
+
+    The set of update_seq values already passed on lives in the state
+    store (one flag per update), so it survives restarts. Within a
+    micro-batch the earliest copy is chosen, ties by account, balance and
+    date with NULLs first.
+    """
+    schema = updates.schema
+    return updates.groupBy("update_seq").applyInPandasWithState(
+        _first_copy, schema, FIRST_COPY_STATE, "append", GroupStateTimeout.NoTimeout)
