@@ -463,3 +463,24 @@ WHERE p.purchase_id IS NOT NULL AND p.vendor_id IS NOT NULL AND p.transaction_id
   AND p.vendor_id IN (SELECT vendor_id FROM vendor)
   AND p.transaction_id IN (SELECT transaction_id FROM user_transaction)
 """
+
+
+# Models and owner history ------------------------------------------------------------------
+
+def spending_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    from ledgerlake.plans import models
+    return models.spending_segments(_t(spark, tables_dir), k)
+
+
+def paid_tier_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlake.plans import models
+    return models.paid_tier_propensity(_t(spark, tables_dir))
+
+
+def category_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlake.plans import models
+    return models.category_spend_forecast(_t(spark, tables_dir))
+
+
+def owner_balance_history(spark: SparkSession, tables_dir: str, as_of: Date = None) -> DataFrame:
+    return reports.owner_balance_history(_t(spark, tables_dir), as_of)

@@ -191,3 +191,33 @@ def low_average_categories(t: Tables, below: str = LOW_AVERAGE_LIMIT) -> DataFra
 
 
 LOW_AVERAGE_CATEGORIES_SQL = f"SELECT * FROM ({CATEGORY_AVERAGE_SQL}) WHERE avg_of_category < 100.00"
+
+
+def owner_balance_history(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """Balance history limited to each account's owner, instead of every customer of the bank.
+
+    Opening an account writes the user-bank link under the same id as the
+    account (``bank_user_link_id = bank_account_id``), so that link names
+    the owner and the bank. One row per history row of an account with such
+    a link to a known user and bank: the owner's names, old and new balance,
+    bank name, account name and change date, plus the ids.
+    """
+    owners = (t.bank_user_acc_link.select(F.col("bank_user_link_id").alias("bank_account_id"), "user_id", "bank_id")
+              .join(t.user_account.select("user_id", "user_first_name", "user_last_name"), "user_id")
+              .join(t.bank.select("bank_id", "bank_name"), "bank_id"))
+    return (history(t, as_of)
+            .join(t.bank_account_type.select("bank_account_id", "account_name"), "bank_account_id")
+            .join(owners, "bank_account_id")
+            .select("user_id", "user_first_name", "user_last_name", "bank_account_id", "balance_history_id",
+                    "old_balance", "new_balance", "bank_name", "account_name", "change_date"))
+
+
+OWNER_BALANCE_HISTORY_SQL = f"""
+WITH history AS ({AUDIT_BALANCE_UPDATES_SQL})
+SELECT u.user_id, u.user_first_name, u.user_last_name, h.bank_account_id, h.balance_history_id,
+       h.old_balance, h.new_balance, b.bank_name, a.account_name, h.change_date
+FROM history h JOIN bank_account_type a ON a.bank_account_id = h.bank_account_id
+JOIN bank_user_acc_link l ON l.bank_user_link_id = h.bank_account_id
+JOIN user_account u ON u.user_id = l.user_id
+JOIN bank b ON b.bank_id = l.bank_id
+"""
