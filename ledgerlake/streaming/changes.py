@@ -33,7 +33,6 @@ CAPTURE_SCHEMA = T.StructType([
     T.StructField("old_cents", T.LongType()),
     T.StructField("new_cents", T.LongType()),
     T.StructField("change_date", T.DateType()),
-    T.StructField("received_at", T.TimestampType()),
     T.StructField("reason", T.StringType()),
 ])
 STATE_SCHEMA = T.StructType([
@@ -54,18 +53,22 @@ def _money(col: str) -> F.Column:
 
 
 def _apply_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "update_seq"], kind="stable").reset_index(drop=True)
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if state.exists:
         last_seq, last_cents, known = state.get
     else:
         opening = pdf["open_cents"].iloc[0]
         last_seq, known = None, not pd.isna(opening)
         last_cents = int(opening) if known else None
-    seqs = pdf["update_seq"].to_numpy(dtype=np.int64)
-    news = pdf["new_cents"].to_numpy(dtype=np.int64)
+    # Arrival order: received_at, then update_seq.
+    received = pdf["received_at"].to_numpy(dtype="datetime64[ns]").view(np.int64)
+    raw_seqs = pdf["update_seq"].to_numpy(dtype=np.int64)
+    order = np.lexsort((raw_seqs, received))
+    seqs = raw_seqs[order]
+    news = pdf["new_cents"].to_numpy(dtype=np.int64)[order]
     start = _NO_SEQ if last_seq is None else int(last_seq)
-    before = np.maximum(np.concatenate([[start], np.maximum.accumulate(seqs)[:-1]]), start)
+    before = np.maximum(np.concatenate(([start], np.maximum.accumulate(seqs)[:-1])), start)
     applied = seqs > before
     applied_idx = np.flatnonzero(applied)
     olds = np.empty(len(applied_idx), dtype=np.int64)
@@ -77,25 +80,22 @@ def _apply_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     changed = old_known & (olds != news[applied_idx])
     rows = applied_idx[changed]
     stale = np.flatnonzero(~applied)
-    emitted = pd.DataFrame({
-        "update_seq": seqs[rows],
-        "bank_account_id": np.full(len(rows), key[0], dtype=np.int64),
-        "old_cents": pd.array(olds[changed], dtype="Int64"),
-        "new_cents": news[rows],
-        "change_date": pdf["change_date"].iloc[rows].to_numpy(),
-        "received_at": pdf["received_at"].iloc[rows].to_numpy(),
-        "reason": pd.Series([None] * len(rows), dtype=object),
+    picked = np.concatenate((rows, stale))
+    n_rows = len(rows)
+    old_values = np.zeros(len(picked), dtype=np.int64)
+    old_values[:n_rows] = olds[changed]
+    old_mask = np.ones(len(picked), dtype=bool)
+    old_mask[:n_rows] = False
+    reasons = np.empty(len(picked), dtype=object)
+    reasons[n_rows:] = STALE
+    out = pd.DataFrame({
+        "update_seq": seqs[picked],
+        "bank_account_id": np.full(len(picked), key[0], dtype=np.int64),
+        "old_cents": pd.arrays.IntegerArray(old_values, old_mask),
+        "new_cents": news[picked],
+        "change_date": pdf["change_date"].to_numpy()[order][picked],
+        "reason": reasons,
     })
-    rejected = pd.DataFrame({
-        "update_seq": seqs[stale],
-        "bank_account_id": np.full(len(stale), key[0], dtype=np.int64),
-        "old_cents": pd.array([pd.NA] * len(stale), dtype="Int64"),
-        "new_cents": news[stale],
-        "change_date": pdf["change_date"].iloc[stale].to_numpy(),
-        "received_at": pdf["received_at"].iloc[stale].to_numpy(),
-        "reason": pd.Series([STALE] * len(stale), dtype=object),
-    })
-    out = pd.concat([emitted, rejected], ignore_index=True)
     if len(applied_idx):
         last_seq = int(seqs[applied_idx[-1]])
         last_cents, known = int(news[applied_idx[-1]]), True
@@ -109,8 +109,8 @@ def capture_changes(updates: DataFrame, accounts: DataFrame, as_of: dt.date | st
     ``updates`` is a (streaming) balance_update DataFrame and ``accounts``
     the static bank_account_type giving opening balances. Updates for
     unknown accounts or without a new balance are dropped. Columns:
-    update_seq, bank_account_id, old_balance, new_balance, change_date,
-    received_at and reason (NULL for a change, 'stale' for a reject).
+    update_seq, bank_account_id, old_balance, new_balance, change_date and
+    reason (NULL for a change, 'stale' for a reject).
     """
     opening = accounts.select("bank_account_id", _cents("balance_amount").alias("open_cents"))
     ready = (updates.where(F.col("new_balance").isNotNull())
@@ -121,7 +121,7 @@ def capture_changes(updates: DataFrame, accounts: DataFrame, as_of: dt.date | st
     captured = ready.groupBy("bank_account_id").applyInPandasWithState(
         _apply_updates, CAPTURE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return captured.select("update_seq", "bank_account_id", _money("old_cents").alias("old_balance"),
-                           _money("new_cents").alias("new_balance"), "change_date", "received_at", "reason")
+                           _money("new_cents").alias("new_balance"), "change_date", "reason")
 
 
 FIRST_COPY_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
@@ -129,12 +129,16 @@ _COPY_ORDER = ["received_at", "bank_account_id", "new_balance", "change_date"]
 
 
 def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     if state.exists:
         yield pdf.iloc[0:0]
         return
     state.update((True,))
-    yield pdf.sort_values(_COPY_ORDER, na_position="first", kind="stable").iloc[0:1]
+    if len(pdf) == 1:
+        yield pdf
+    else:
+        yield pdf.sort_values(_COPY_ORDER, na_position="first", kind="stable").iloc[0:1]
 
 
 def ordered_first_copies(updates: DataFrame) -> DataFrame:
