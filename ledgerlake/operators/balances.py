@@ -27,6 +27,8 @@ from ledgerlake.functions.values import stamp_date
 from ledgerlake.operators.ordering import dense_ids, previous_value, running_sum
 
 HISTORY_COLUMNS = ["balance_history_id", "bank_account_id", "old_balance", "new_balance", "change_date"]
+HISTORY_SCHEMA = ("balance_history_id long, bank_account_id long, old_balance decimal(18,2), "
+                  "new_balance decimal(18,2), change_date date")
 
 
 def dedupe_updates(updates: DataFrame) -> DataFrame:
