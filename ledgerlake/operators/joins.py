@@ -72,16 +72,34 @@ def category_rows(t: Tables, require_user: bool = True, require_vendor: bool = T
     return txs.join(transaction_spend(t, require_vendor), "transaction_id")
 
 
-def label_groups(df: DataFrame, text_col: str, extra_keys: Sequence[str | Column] = (),
-                 aggs: Sequence[Column] = (), label_col: str | None = None) -> DataFrame:
-    """Group by the name key of ``text_col`` (plus ``extra_keys``) and label each group.
+def spelling_sums(df: DataFrame, text_col: str, measures: dict[str, Column],
+                  extra_keys: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+    """Sums of ``measures`` per (name key of ``text_col``, extra keys), with the sub-group's smallest spelling.
+
+    Returns ``_cat`` (the name key), the extra keys, ``_sub_label`` and one
+    column per measure. The large input is hash-aggregated by raw spelling
+    first (fixed-width buffers only), so only the small per-spelling result
+    meets the string ``min`` that picks the label.
+    """
+    extras = [col.alias(name) for name, col in extra_keys]
+    names = [name for name, _ in extra_keys]
+    raw = df.groupBy(F.col(text_col), *extras).agg(*[F.sum(expr).alias(n) for n, expr in measures.items()])
+    return raw.groupBy(name_key(text_col).alias("_cat"), *names).agg(
+        F.min(text_col).alias("_sub_label"), *[F.sum(n).alias(n) for n in measures])
+
+
+def spelling_labels(df: DataFrame, text_col: str, label_col: str | None = None) -> DataFrame:
+    """One row per name key (``_lcat``) with its smallest raw spelling, from the distinct spellings of ``df``."""
+    spellings = df.select(text_col).distinct()
+    return spellings.groupBy(name_key(text_col).alias("_lcat")).agg(F.min(text_col).alias(label_col or text_col))
+
+
+def label_groups(df: DataFrame, text_col: str, measures: dict[str, Column]) -> DataFrame:
+    """Sums of ``measures`` per name key of ``text_col``, labelled by the group's smallest raw spelling.
 
-    The label is the group's smallest raw spelling in binary order; NULL text
-    forms one group labelled NULL.
+    NULL text forms one group labelled NULL.
     """
-    out = label_col or text_col
-    grouped = df.groupBy(name_key(text_col).alias("_name_key"), *extra_keys)
-    return grouped.agg(F.min(text_col).alias(out), *aggs).drop("_name_key")
+    return (spelling_sums(df, text_col, measures).withColumnRenamed("_sub_label", text_col).drop("_cat"))
 
 
 def replicated_join(left: DataFrame, right: DataFrame, key: str, salts: int) -> DataFrame:

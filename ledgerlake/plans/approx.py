@@ -16,9 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import category_rows
+from ledgerlake.operators.joins import category_rows, spelling_labels
 from ledgerlake.plans.reports import history
-from ledgerlake.plans.spending import DESC, category_key, with_category_label
+from ledgerlake.plans.spending import DESC, category_key
 from ledgerlake.sources.tables import Tables
 
 DISTINCT_RSD = 0.01
@@ -28,9 +28,10 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_buyers_per_category(t: Tables) -> DataFrame:
     """Estimated distinct buyers per category over the full purchase join."""
     rows = category_rows(t)
-    return rows.groupBy(category_key()).agg(
-        F.min(DESC).alias(DESC),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("buyers_estimate")).drop("_cat")
+    estimates = rows.groupBy(category_key()).agg(
+        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"))
+    labels = spelling_labels(rows, DESC)
+    return estimates.join(labels, estimates["_cat"].eqNullSafe(labels["_lcat"])).select(DESC, "buyers_estimate")
 
 
 def approx_price_quantiles(t: Tables) -> DataFrame:
@@ -38,8 +39,9 @@ def approx_price_quantiles(t: Tables) -> DataFrame:
     rows = (t.purchase.select("transaction_id", "product_price").where(F.col("product_price").isNotNull())
             .join(t.user_transaction.select("transaction_id", DESC), "transaction_id"))
     q = F.percentile_approx("product_price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    grouped = rows.groupBy(category_key()).agg(F.min(DESC).alias("_sub_label"), q.alias("_q"))
-    return with_category_label(grouped).select(
+    grouped = rows.groupBy(category_key()).agg(q.alias("_q"))
+    labels = spelling_labels(rows, DESC)
+    return grouped.join(labels, grouped["_cat"].eqNullSafe(labels["_lcat"])).select(
         DESC, *[F.col("_q")[i].cast("decimal(18,2)").alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
 
 

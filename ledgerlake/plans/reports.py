@@ -140,9 +140,7 @@ SMALL_PURCHASES_SQL = PURCHASE_DETAILS_SQL + " WHERE p.product_price < 25.00"
 def _category_totals(t: Tables) -> DataFrame:
     return label_groups(
         category_rows(t), "transaction_description",
-        aggs=[F.sum("tx_spend").alias("sum_of_category"),
-              F.sum("tx_priced").alias("purchases"),
-              F.sum("tx_rows").alias("joined_rows")])
+        {"sum_of_category": F.col("tx_spend"), "purchases": F.col("tx_priced"), "joined_rows": F.col("tx_rows")})
 
 
 def category_spend(t: Tables) -> DataFrame:

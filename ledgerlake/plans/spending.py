@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import name_key
-from ledgerlake.operators.joins import category_rows, tier_memberships, transaction_spend
+from ledgerlake.operators.joins import (
+    category_rows, spelling_labels, spelling_sums, tier_memberships, transaction_spend,
+)
 from ledgerlake.operators.ordering import top_k
 from ledgerlake.sources.tables import Tables
 
@@ -39,11 +41,9 @@ def with_category_label(grouped: DataFrame, sub_label: str = "_sub_label") -> Da
 def monthly_category_spend(t: Tables) -> DataFrame:
     """Spend and priced-purchase count per calendar month and category."""
     rows = category_rows(t, transaction_cols=["transaction_date"]).where(F.col("transaction_date").isNotNull())
-    grouped = rows.groupBy(category_key(), F.trunc("transaction_date", "month").alias("month")).agg(
-        F.min(DESC).alias("_sub_label"),
-        F.sum("tx_spend").cast("decimal(28,2)").alias("spend"),
-        F.sum("tx_priced").alias("purchases"))
-    return with_category_label(grouped).select("month", DESC, "spend", "purchases")
+    grouped = spelling_sums(rows, DESC, {"spend": F.col("tx_spend"), "purchases": F.col("tx_priced")},
+                            [("month", F.trunc("transaction_date", "month"))])
+    return with_category_label(grouped).select("month", DESC, F.col("spend").cast("decimal(28,2)"), "purchases")
 
 
 def user_monthly_spend(t: Tables) -> DataFrame:
@@ -91,10 +91,10 @@ def top_spenders(t: Tables, k: int = 10) -> DataFrame:
 
 def category_spend_share(t: Tables) -> DataFrame:
     """Each category's spend, priced purchases and share of total spend."""
-    grouped = category_rows(t).groupBy(category_key()).agg(
-        F.min(DESC).alias(DESC),
-        F.sum("tx_spend").cast("decimal(28,2)").alias("sum_of_category"),
-        F.sum("tx_priced").alias("purchases"))
+    grouped = (spelling_sums(category_rows(t), DESC, {"sum_of_category": F.col("tx_spend"),
+                                                       "purchases": F.col("tx_priced")})
+               .select(F.col("_sub_label").alias(DESC),
+                       F.col("sum_of_category").cast("decimal(28,2)").alias("sum_of_category"), "purchases"))
     total = grouped.agg(F.sum("sum_of_category")).scalar()
     share = F.when((total != 0) & F.col("sum_of_category").isNotNull(),
                    F.col("sum_of_category").cast("double") / total.cast("double"))
@@ -105,11 +105,11 @@ def category_spend_by_tier(t: Tables) -> DataFrame:
     """Spend, priced purchases and distinct buyers per (tier, category)."""
     rows = category_rows(t).join(tier_memberships(t), "user_id")
     grouped = rows.groupBy("tier", category_key()).agg(
-        F.min(DESC).alias("_sub_label"),
         F.sum("tx_spend").cast("decimal(28,2)").alias("spend"),
         F.sum("tx_priced").alias("purchases"),
         F.countDistinct("user_id").alias("buyers"))
-    return with_category_label(grouped).select("tier", DESC, "spend", "purchases", "buyers")
+    labelled = grouped.join(spelling_labels(rows, DESC), grouped["_cat"].eqNullSafe(F.col("_lcat")))
+    return labelled.select("tier", DESC, "spend", "purchases", "buyers")
 
 
 def _vendor_category_rows(t: Tables) -> DataFrame:
@@ -120,10 +120,9 @@ def _vendor_category_rows(t: Tables) -> DataFrame:
 
 def vendor_spend_by_category(t: Tables) -> DataFrame:
     """Each vendor's spend per category and the category's share of the vendor's spend."""
-    grouped = _vendor_category_rows(t).groupBy("vendor_id", category_key()).agg(
-        F.min(DESC).alias("_sub_label"),
-        F.sum("product_price").cast("decimal(28,2)").alias("spend"),
-        F.count(F.lit(1)).alias("purchases"))
+    grouped = spelling_sums(_vendor_category_rows(t), DESC,
+                            {"spend": F.col("product_price"), "purchases": F.lit(1)},
+                            [("vendor_id", F.col("vendor_id"))]).withColumn("spend", F.col("spend").cast("decimal(28,2)"))
     totals = grouped.groupBy("vendor_id").agg(F.sum("spend").alias("_vendor_total"))
     share = F.when(F.col("_vendor_total") != 0,
                    F.col("spend").cast("double") / F.col("_vendor_total").cast("double"))
@@ -133,9 +132,8 @@ def vendor_spend_by_category(t: Tables) -> DataFrame:
 
 def vendor_primary_category(t: Tables) -> DataFrame:
     """Each vendor's most frequent category (ties to the smallest label) and its purity."""
-    counts = (_vendor_category_rows(t).where(F.col(DESC).isNotNull())
-              .groupBy("vendor_id", category_key())
-              .agg(F.min(DESC).alias("_sub_label"), F.count(F.lit(1)).alias("n")))
+    counts = spelling_sums(_vendor_category_rows(t).where(F.col(DESC).isNotNull()), DESC, {"n": F.lit(1)},
+                           [("vendor_id", F.col("vendor_id"))])
     labelled = with_category_label(counts)
     best = labelled.groupBy("vendor_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col(DESC).alias("label"))).alias("_best"),
@@ -162,11 +160,9 @@ def price_band_histogram(t: Tables) -> DataFrame:
     """Purchase count and spend per (category, price band)."""
     rows = (t.purchase.select("transaction_id", "product_price")
             .join(t.user_transaction.select("transaction_id", DESC), "transaction_id"))
-    grouped = rows.groupBy(category_key(), price_band().alias("band")).agg(
-        F.min(DESC).alias("_sub_label"),
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("product_price").cast("decimal(28,2)").alias("spend"))
-    return with_category_label(grouped).select(DESC, "band", "purchases", "spend")
+    grouped = spelling_sums(rows, DESC, {"purchases": F.lit(1), "spend": F.col("product_price")},
+                            [("band", price_band())])
+    return with_category_label(grouped).select(DESC, "band", "purchases", F.col("spend").cast("decimal(28,2)"))
 
 
 def user_activity_summary(t: Tables) -> DataFrame:
@@ -205,9 +201,8 @@ def largest_purchase_per_category(t: Tables) -> DataFrame:
 def category_yearly_growth(t: Tables) -> DataFrame:
     """Spend per category and year with the change against the previous year."""
     rows = category_rows(t, transaction_cols=["transaction_date"]).where(F.col("transaction_date").isNotNull())
-    grouped = rows.groupBy(category_key(), F.year("transaction_date").alias("year")).agg(
-        F.min(DESC).alias("_sub_label"), F.sum("tx_spend").cast("decimal(28,2)").alias("spend"))
-    yearly = with_category_label(grouped)
+    grouped = spelling_sums(rows, DESC, {"spend": F.col("tx_spend")}, [("year", F.year("transaction_date"))])
+    yearly = with_category_label(grouped).withColumn("spend", F.col("spend").cast("decimal(28,2)"))
     prev = yearly.select(F.col("_cat").alias("_pcat"), (F.col("year") + 1).alias("_pyear"),
                          F.col("spend").alias("prev_spend"))
     joined = yearly.join(prev, yearly["_cat"].eqNullSafe(prev["_pcat"]) & (yearly["year"] == prev["_pyear"]),

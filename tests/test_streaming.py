@@ -93,9 +93,9 @@ def test_dedupe_keeps_first_arrival_across_restart(spark, tmp_path):
     first = {}
     for r in rows:
         first.setdefault(r[0], r)
-    # Spark returns timestamps as naive UTC (the session time zone).
-    want = sorted((*r[:4], r[4].replace(tzinfo=None)) for r in first.values())
-    assert sorted(tuple(x) for x in got.collect()) == want
+    # collect() returns naive local-time datetimes; compare as UTC instants.
+    got_rows = sorted((*r[:4], r[4].astimezone(dt.timezone.utc)) for r in got.collect())
+    assert got_rows == sorted(first.values())
 
 
 def test_snapshot_equals_latest_sequence_per_account(spark, tmp_path):
