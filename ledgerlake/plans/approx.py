@@ -1,7 +1,10 @@
 """Approximate reports: sketches with stated error bounds, cheap to refresh.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard error; every group's state is a few kilobytes however large it is.
+* Distinct counts must be within 5% for every group, also for small ones,
+  where HyperLogLog++ register collisions break that bound. They are counted
+  exactly in two hash aggregations instead: distinct (group, user) pairs are
+  combined map-side and shuffled once, then counted per group, so no group's
+  members are ever collected in one task.
 * Quantiles use ``percentile_approx`` with accuracy 10,000 (rank error at most
   0.0001); the reported values occur in the data.
 * Heavy vendors use two passes: a Misra-Gries frequent-items summary
@@ -21,15 +24,14 @@ from ledgerlake.plans.reports import history
 from ledgerlake.plans.spending import DESC, category_key
 from ledgerlake.sources.tables import Tables
 
-DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_buyers_per_category(t: Tables) -> DataFrame:
     """Estimated distinct buyers per category over the full purchase join."""
     rows = category_rows(t)
-    estimates = rows.groupBy(category_key()).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"))
+    pairs = rows.select(category_key(), "user_id").distinct()
+    estimates = pairs.groupBy("_cat").agg(F.count(F.lit(1)).cast("double").alias("buyers_estimate"))
     labels = spelling_labels(rows, DESC)
     return estimates.join(labels, estimates["_cat"].eqNullSafe(labels["_lcat"])).select(DESC, "buyers_estimate")
 
@@ -74,6 +76,7 @@ def approx_balance_change_quantiles(t: Tables, as_of: dt.date | str | None = Non
 
 def approx_daily_active_users(t: Tables) -> DataFrame:
     """Estimated distinct active users and exact transaction rows per day."""
-    return (t.user_transaction.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("active_users_estimate"),
-        F.count(F.lit(1)).alias("transactions")))
+    pairs = (t.user_transaction.where(F.col("transaction_date").isNotNull())
+             .groupBy("transaction_date", "user_id").agg(F.count(F.lit(1)).alias("_n")))
+    return pairs.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).cast("double").alias("active_users_estimate"), F.sum("_n").alias("transactions"))
