@@ -90,3 +90,16 @@ def test_rebuild_needs_a_new_folder_and_recreates_empty_history(spark, out_dir):
     with pytest.raises(ValueError):
         loading.rebuild_tables(spark, {"banks": banks}, out_dir)
     assert [r.bank_id for r in Store(spark, out_dir).table("bank").where(F.col("bank_name") == "Bank A").collect()] == [1]
+
+
+def test_quarantine_splits_every_row_once(spark, data_root, out_dir):
+    import os
+    from ledgerlake.plans import quality
+    from ledgerlake.sources.schema import LANDING_TABLES
+    from ledgerlake.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    quality.quarantine_invalid_rows(t, out_dir)
+    for name in LANDING_TABLES:
+        written = spark.read.parquet(f"{out_dir}/{name}")
+        assert written.count() == t.table(name).count()
+        assert written.where("status = 'clean' AND size(reasons) > 0").count() == 0
