@@ -1,7 +1,7 @@
 """Name comparison.
 
 Names and spending categories are compared ignoring case and trailing spaces,
-as the original database's default collation did. Leading spaces and Unicode
+as a case-insensitive, trailing-space-insensitive collation does. Leading spaces and Unicode
 forms (composed versus decomposed accents) still distinguish. The comparison
 key is an ordinary column, so grouping and joining on it stay inside
 whole-stage codegen and hash partitioning.

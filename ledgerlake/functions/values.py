@@ -47,5 +47,5 @@ def digits_exceed(col: str | Column, digits: int) -> Column:
 
 
 def money_exceeds(col: str | Column, limit: str) -> Column:
-    """True when the absolute amount is above the limit of its original type."""
+    """True when the absolute amount is above the limit of its declared type."""
     return F.abs(_c(col)) > F.lit(limit).cast("decimal(18,2)")

@@ -25,7 +25,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-# The original reports -------------------------------------------------------
+# Core reports -------------------------------------------------------
 
 def balance_history(spark: SparkSession, tables_dir: str, as_of: Date = None) -> DataFrame:
     return reports.balance_history(_t(spark, tables_dir), as_of)

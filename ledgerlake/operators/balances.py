@@ -1,7 +1,7 @@
 """Balance updates and change capture.
 
-The original database recorded a history row from an after-update trigger,
-once per updated account row, whenever the balance actually changed. Here the
+A balance history row is recorded per updated account row whenever the
+balance actually changes, as an after-update trigger would. Here the
 updates arrive as a table (or a stream, see :mod:`ledgerlake.streaming`) and
 the same history is derived set-wise:
 

@@ -1,4 +1,4 @@
-"""The nine original reports.
+"""The core reports: balance history, tiers, purchases and category spend.
 
 Each function takes :class:`~ledgerlake.sources.tables.Tables` and returns a
 lazy DataFrame. Where a report can be stated in plain SQL, the SQL is kept next
@@ -35,7 +35,7 @@ def history(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
 def balance_history(t: Tables, as_of: dt.date | str | None = None, salts: int = 16) -> DataFrame:
     """Every balance change with user names and banking details, joined through the bank.
 
-    Account ownership is not stored, so, as in the original report, every
+    Account ownership is not stored, so the report joins through the bank: every
     customer of a bank is paired with every change on every account held at
     that bank; a user with two links to a bank appears twice. The output grows
     with (customers per bank) x (changes per bank). Both sides meet on

@@ -1,4 +1,4 @@
-"""Physical layouts of stored tables, replacing the original database's indexes.
+"""Physical layouts of stored tables, in place of indexes.
 
 * Date-clustered tables are written partitioned by calendar month; a read of
   a date range filters on the month partition column, so only the matching

@@ -78,7 +78,7 @@ FOREIGN_KEYS = [
     ForeignKey("bank_acc_link", "bank_account_id", "bank_account_type", "bank_account_id"),
 ]
 
-# Value limits of the original column types.
+# Value limits of the declared column types (digits, scale and length).
 ID_DIGITS = 12          # DECIMAL(12) ids
 PHONE_DIGITS = 15       # DECIMAL(15) phone numbers
 PRICE_LIMIT = "9999.99"     # DECIMAL(6,2) product price

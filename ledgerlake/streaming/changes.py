@@ -1,7 +1,6 @@
 """Streaming change capture over the balance update feed.
 
-The original trigger recorded a history row per update that changed a
-balance. On a stream, updates arrive in ``received_at`` order, late and
+A balance history holds one row per update that changed a balance. On a stream, updates arrive in ``received_at`` order, late and
 sometimes twice. Per account, :func:`capture_changes` applies an update only
 if its ``update_seq`` is above the last applied one (otherwise it is a
 ``stale`` reject) and emits a history row when the balance really changes.
