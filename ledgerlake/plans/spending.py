@@ -95,7 +95,8 @@ def category_spend_share(t: Tables) -> DataFrame:
                                                        "purchases": F.col("tx_priced")})
                .select(F.col("_sub_label").alias(DESC),
                        F.col("sum_of_category").cast("decimal(28,2)").alias("sum_of_category"), "purchases"))
-    total = grouped.agg(F.sum("sum_of_category")).scalar()
+    # One row per category: the window over all of them is small.
+    total = F.sum("sum_of_category").over(Window.partitionBy())
     share = F.when((total != 0) & F.col("sum_of_category").isNotNull(),
                    F.col("sum_of_category").cast("double") / total.cast("double"))
     return grouped.select(DESC, "sum_of_category", "purchases", share.alias("share"))
