@@ -484,3 +484,7 @@ def category_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_balance_history(spark: SparkSession, tables_dir: str, as_of: Date = None) -> DataFrame:
     return reports.owner_balance_history(_t(spark, tables_dir), as_of)
+
+
+def owner_balance_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return banking.owner_balance_totals(_t(spark, tables_dir))

@@ -205,3 +205,31 @@ SELECT d.balance_history_id, d.bank_account_id, d.change, CAST(d.m AS DECIMAL(22
 FROM dev d JOIN mad x USING (bank_account_id)
 WHERE d.a > d.m + 5 * x.s AND d.a > 0
 """
+
+
+def owner_balance_totals(t: Tables) -> DataFrame:
+    """Per account owner: accounts owned and their total current stored balance.
+
+    The owner of an account is the user of the user-bank link written under
+    the account's id when it was opened (``bank_user_link_id =
+    bank_account_id``). One row per known user owning at least one stored
+    account: accounts, priced_accounts (non-null balances) and total_balance
+    (NULL when no balance is known).
+    """
+    owned = (t.bank_user_acc_link.select(F.col("bank_user_link_id").alias("bank_account_id"), "user_id")
+             .join(t.bank_account_type.select("bank_account_id", "balance_amount"), "bank_account_id")
+             .join(t.user_account.select("user_id"), "user_id", "left_semi"))
+    totals = owned.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("balance_amount").alias("priced_accounts"),
+        F.sum("balance_amount").cast("decimal(28,2)").alias("total_balance"))
+    return (totals.join(t.user_account.select("user_id", "user_first_name", "user_last_name"), "user_id")
+            .select("user_id", "user_first_name", "user_last_name", "accounts", "priced_accounts", "total_balance"))
+
+
+OWNER_BALANCE_TOTALS_SQL = """
+SELECT u.user_id, u.user_first_name, u.user_last_name, count(*) AS accounts, count(a.balance_amount) AS priced_accounts,
+       CAST(sum(a.balance_amount) AS DECIMAL(28,2)) AS total_balance
+FROM bank_user_acc_link l JOIN bank_account_type a ON a.bank_account_id = l.bank_user_link_id
+JOIN user_account u ON u.user_id = l.user_id
+GROUP BY u.user_id, u.user_first_name, u.user_last_name
+"""
