@@ -49,3 +49,31 @@ def connected_components(memberships: DataFrame, node: str, attribute: str,
         if moved == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node that ``links`` names; ``component`` is its component's smallest node.
+
+    Alternates two contractions until every node hangs from its smallest one: first each node's larger
+    neighbours move to its smallest neighbour, then its smaller ones do. Paths shrink by a factor each time, so
+    the rounds grow with the logarithm of a component's size, and no round makes more links than it found.
+    Links of a node with itself name it but join nothing.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.select(F.greatest(a, b).alias("n"), F.least(a, b).alias("m")).distinct().checkpoint()
+    alone = links.where("n = m").select(F.col("n").alias("node"))
+    links, before = links.where("n > m"), None
+    while True:
+        both = links.union(links.select("m", "n"))
+        least = both.groupBy("n").agg(F.min("m").alias("low")).select("n", F.least("n", "low").alias("low"))
+        links = both.join(least, "n").where("m > n").select(F.col("m").alias("n"), F.col("low").alias("m")).distinct()
+        least = links.groupBy("n").agg(F.min("m").alias("low"))
+        links = (links.join(least, "n").select(F.explode(F.array(
+                    F.struct("n", F.col("low").alias("m")), F.struct(F.col("m").alias("n"), F.col("low").alias("m")))))
+                 .select("col.*").where("n > m").distinct().checkpoint())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("n", "m").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    nodes = links.union(links.select("m", "m")).union(alone.select("node", "node")).toDF("node", "component")
+    return nodes.groupBy("node").agg(F.min("component").alias("component"))
