@@ -1,14 +1,14 @@
 """Remove repeated and nearly repeated lines by an exact set-similarity join, in Spark's own functions.
 
-A line is the set of its lower-case words. Two lines match if their Jaccard similarity is at least
+A line is the set of its lower-case words, which spaces part. Two lines match if their Jaccard similarity is at least
 ``SIMILARITY``; a line is removed if an earlier one matches it, in the order of document id and line number.
 Lines of fewer than ``LEAST_WORDS`` different words always stay.
 
 Words are ordered by rarity, so two matching lines share a word among the first few of each (the prefix).
 Lines with a prefix word in common are compared by length, by that word's position, and by a 64-bit map of
 their words, none of which loses a match; what is left is verified on the words themselves. Equal lines are
-one from the start. Most members of a large group of near copies match the earliest line of one of their
-words; they are removed first, and only the rest meets all lines, so a group doesn't make all its pairs.
+one from the start. Most members of a large group of near copies match the earliest line that has one of
+their words; they are removed first, and only the rest meets all lines, so a group doesn't make all its pairs.
 
 Null texts stay null, and rows without an id keep their lines. Ids are expected to be unique: rows that share
 one lose the same line numbers.
@@ -16,7 +16,7 @@ one lose the same line numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import read_table, stored
@@ -27,43 +27,51 @@ RARITY_GROUPS = 65_536
 
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, line, words): the different words of every line that has enough of them."""
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"),
-                                                      F.posexplode(F.split(text, "\n")).alias("line", "raw"))
-    words = F.array_distinct(F.split(F.lower(F.trim("raw")), r"\s+"))
-    return lines.select("doc", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+    """(doc, line, words): the words of every line, in lower case."""
+    return (docs.where(F.col(key).isNotNull())
+            .select(F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "raw"))
+            .select("doc", "line", F.array_remove(F.split("raw", " "), "").alias("words")))
 
 
-def rarity_table(lines: DataFrame) -> Column:
+def hashed(lines: DataFrame) -> DataFrame:
+    """(doc, line, words, set): hashes of the different words where there are enough, and a hash of them all."""
+    words = F.sort_array(F.array_distinct(F.transform("words", lambda w: F.xxhash64(w))))
+    return (lines.select("doc", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+            .withColumn("set", F.xxhash64("words")))
+
+
+def rarity_table(docs: DataFrame, text: str) -> Column:
     """How often the words of each group occur, as a constant array of logarithms."""
-    counts = dict(lines.select(F.explode("words").alias("word"))
+    words = F.explode(F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " "))
+    counts = dict(docs.select(words.alias("word"))
                   .groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_GROUPS)).alias("group"))
                   .agg((F.log(F.count("*").cast("double")) * 10_000).cast("int")).collect())
     return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(RARITY_GROUPS))), ",").cast("array<int>")
 
 
-def described(lines: DataFrame, similarity: float) -> DataFrame:
-    """Each line's set of words as a hash, its size, its 64-bit map, and its prefix of the rarest words."""
-    rarity = rarity_table(lines)
+def with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """Each line's set, its size, its 64-bit map, and its prefix of the rarest words."""
     # The rarity of the word's group above 43 bits of its hash: one number that sorts by rarity.
     rank = lambda h: F.shiftleft(F.element_at(rarity, (F.pmod(h, F.lit(RARITY_GROUPS)) + 1).cast("int")).cast("long"),
                                  43).bitwiseOR(F.shiftrightunsigned(h, 21))
     bit = lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
                                                           x.bitwiseAND(63).cast("int")))
-    size = F.size("ranks")
-    return (lines.select("doc", "line", F.array_sort(F.transform("words", lambda w: rank(F.xxhash64(w)))).alias("ranks"))
-            .select("doc", "line", size.alias("size"), F.xxhash64("ranks").alias("set"),
-                    F.aggregate("ranks", F.lit(0).cast("long"), bit).alias("bits"),
-                    F.slice("ranks", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1).alias("prefix")))
+    size = F.size("words")
+    return lines.select("doc", "line", "set", size.alias("size"), F.aggregate("words", F.lit(0).cast("long"), bit).alias("bits"),
+                        F.slice(F.sort_array(F.transform("words", rank)), 1,
+                                size - F.ceil(size * similarity - 1e-9).cast("int") + 1).alias("prefix"))
 
 
 def may_match(similarity: float) -> Column:
-    """Whether rows ``a`` and ``b`` with the same prefix word can match; b is the earlier one."""
+    """Whether rows ``a`` and ``b`` with the same prefix word can match; b is the earlier one.
+
+    ``a.open`` counts the words from this one on, or is 0 if the line is already removed.
+    """
     total = F.col("a.size") + F.col("b.size")
     shared = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)  # words that a match has in common
     return ((F.struct("b.doc", "b.line") < F.struct("a.doc", "a.line"))
             & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-            & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= shared)
+            & (F.least(F.col("a.open"), F.col("b.size") - F.col("b.at")) >= shared)
             & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total - 2 * shared))
 
 
@@ -72,7 +80,8 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     pairs = stored(pairs.select("a.doc", "a.line", F.col("b.doc").alias("doc_b"), F.col("b.line").alias("line_b"))
                    .distinct(), "line-pairs")
     named = pairs.select("doc", "line").union(pairs.select("doc_b", "line_b")).distinct()
-    words = stored(lines.join(named, ["doc", "line"], "left_semi"), "paired-lines")
+    words = stored(lines.join(named, ["doc", "line"], "left_semi")
+                   .select("doc", "line", F.array_distinct("words").alias("words")), "paired-lines")
     earlier = words.toDF("doc_b", "line_b", "words_b")
     common = F.size(F.array_intersect("words", "words_b"))
     return (pairs.join(words, ["doc", "line"]).join(earlier, ["doc_b", "line_b"])
@@ -83,23 +92,29 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that an earlier one matches."""
     lines = split_lines(docs, key, text)
-    each = stored(described(lines, similarity), "lines")
     first = F.min(F.struct("doc", "line", "size", "bits", "prefix")).alias("first")
-    sets = stored(each.groupBy("set").agg(first).select("set", "first.*"), "line-sets")
-    words = stored(sets.select("doc", "line", "size", "bits", F.posexplode("prefix").alias("at", "word")), "line-words")
-
-    earliest = (words.groupBy("word").agg(F.min(F.struct("doc", "line", "size", "bits", "at")).alias("b"),
-                                          F.count("*").alias("n")).where("n > 1").select("word", "b.*"))
-    pairs = words.alias("a").join(earliest.alias("b"), "word").where(may_match(similarity))
-    removed = stored(verified(pairs, lines, similarity), "removed-lines")
-    rest = words.join(removed, ["doc", "line"], "left_anti")
-    pairs = rest.alias("a").join(words.alias("b"), "word").where(may_match(similarity))
-    removed = removed.union(verified(pairs, lines, similarity)).withColumn("removed", F.lit(True))
-
-    kept = (sets.join(removed, ["doc", "line"], "left").where("removed is null")
+    sets = stored(with_prefix(hashed(lines), rarity_table(docs, text), similarity)
+                  .groupBy("set").agg(first).select("set", "first.*"), "line-sets")
+    each_word = lambda prefix: F.posexplode(prefix).alias("at", "word")
+    columns = ["doc", "line", "size", "bits"]
+
+    # Members of a large group share the more frequent words at the end of their prefixes.
+    few = sets.select(*columns, each_word(F.slice("prefix", F.greatest(F.lit(1), F.size("prefix") - 2), F.lit(3))))
+    few = few.select(*columns, "word", F.lit(0).alias("at"), F.col("size").alias("open"))
+    earlier = Window.partitionBy("word").orderBy("doc", "line")
+    met = few.withColumn("b", F.first(F.struct(*columns, "at")).over(earlier))
+    pairs = met.select(F.struct(*columns, "open").alias("a"), "b").where(may_match(similarity))
+    removed = stored(verified(pairs, lines, similarity), "removed-lines").withColumn("removed", F.lit(True))
+
+    words = (sets.join(removed, ["doc", "line"], "left").select(*columns, "removed", each_word("prefix"))
+             .select(*columns, "word", "at", F.when(F.col("removed"), 0).otherwise(F.col("size") - F.col("at")).alias("open")))
+    pairs = words.alias("a").join(words.alias("b"), "word").where(may_match(similarity))
+    removed = removed.union(verified(pairs, lines, similarity).withColumn("removed", F.lit(True)))
+
+    kept = (sets.select("set", "doc", "line").join(removed, ["doc", "line"], "left").where("removed is null")
             .select("set", F.col("doc").alias("kept_doc"), F.col("line").alias("kept_line")))
     again = F.col("kept_doc").isNull() | (F.struct("doc", "line") != F.struct("kept_doc", "kept_line"))
-    return each.select("doc", "line", "set").join(kept, "set", "left").where(again).select("doc", "line")
+    return hashed(lines).select("doc", "line", "set").join(kept, "set", "left").where(again).select("doc", "line")
 
 
 def without_repeated_lines(docs: DataFrame, key: str, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

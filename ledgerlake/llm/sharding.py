@@ -52,7 +52,7 @@ def write_shards(rows: DataFrame, key: str, text: str, path: str, shards: int =
                          F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(buckets)).cast("int").alias("bucket"),
                          F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"))
     (placed.repartition(shards * buckets, "shard", "bucket").groupBy("shard", "bucket")
-     .agg(F.shuffle(F.array_sort(F.collect_list("row")), F.lit(seed)).alias("rows"))
+     .agg(F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed)).alias("rows"))
      .select("shard", "bucket", F.posexplode("rows").alias("place", "row"))
      .write.partitionBy("shard").parquet(path))
     written = rows.sparkSession.read.schema(
