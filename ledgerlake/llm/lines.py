@@ -27,15 +27,18 @@ RARITY_GROUPS = 65_536
 
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, line, words): the words of every line, in lower case."""
+    """(doc, line, raw): every line in lower case."""
     return (docs.where(F.col(key).isNotNull())
-            .select(F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "raw"))
-            .select("doc", "line", F.array_remove(F.split("raw", " "), "").alias("words")))
+            .select(F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "raw")))
+
+
+def words_of(raw: str) -> Column:
+    return F.array_remove(F.split(raw, " "), "")
 
 
 def hashed(lines: DataFrame) -> DataFrame:
     """(doc, line, words, set): hashes of the different words where there are enough, and a hash of them all."""
-    words = F.sort_array(F.array_distinct(F.transform("words", lambda w: F.xxhash64(w))))
+    words = F.sort_array(F.array_distinct(F.transform(words_of("raw"), lambda w: F.xxhash64(w))))
     return (lines.select("doc", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
             .withColumn("set", F.xxhash64("words")))
 
@@ -65,13 +68,15 @@ def with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFram
 def may_match(similarity: float) -> Column:
     """Whether rows ``a`` and ``b`` with the same prefix word can match; b is the earlier one.
 
-    ``a.open`` counts the words from this one on, or is 0 if the line is already removed.
+    ``open`` counts the words from this one on, or is 0 if the line is already removed; removed lines still
+    remove others. Both rows use the same columns, so that Spark shuffles the words once for both.
     """
     total = F.col("a.size") + F.col("b.size")
     shared = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)  # words that a match has in common
     return ((F.struct("b.doc", "b.line") < F.struct("a.doc", "a.line"))
             & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-            & (F.least(F.col("a.open"), F.col("b.size") - F.col("b.at")) >= shared)
+            & (F.least("a.open", F.col("a.size") - F.col("a.at"),
+                       F.greatest("b.open", F.col("b.size") - F.col("b.at"))) >= shared)
             & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total - 2 * shared))
 
 
@@ -80,8 +85,8 @@ def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     pairs = stored(pairs.select("a.doc", "a.line", F.col("b.doc").alias("doc_b"), F.col("b.line").alias("line_b"))
                    .distinct(), "line-pairs")
     named = pairs.select("doc", "line").union(pairs.select("doc_b", "line_b")).distinct()
-    words = stored(lines.join(named, ["doc", "line"], "left_semi")
-                   .select("doc", "line", F.array_distinct("words").alias("words")), "paired-lines")
+    raw = stored(lines.join(named, ["doc", "line"], "left_semi"), "paired-lines")
+    words = raw.select("doc", "line", F.array_distinct(words_of("raw")).alias("words"))
     earlier = words.toDF("doc_b", "line_b", "words_b")
     common = F.size(F.array_intersect("words", "words_b"))
     return (pairs.join(words, ["doc", "line"]).join(earlier, ["doc_b", "line_b"])
@@ -102,8 +107,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIM
     few = sets.select(*columns, each_word(F.slice("prefix", F.greatest(F.lit(1), F.size("prefix") - 2), F.lit(3))))
     few = few.select(*columns, "word", F.lit(0).alias("at"), F.col("size").alias("open"))
     earlier = Window.partitionBy("word").orderBy("doc", "line")
-    met = few.withColumn("b", F.first(F.struct(*columns, "at")).over(earlier))
-    pairs = met.select(F.struct(*columns, "open").alias("a"), "b").where(may_match(similarity))
+    met = few.withColumn("b", F.first(F.struct(*columns, "at", "open")).over(earlier))
+    pairs = met.select(F.struct(*columns, "at", "open").alias("a"), "b").where(may_match(similarity))
     removed = stored(verified(pairs, lines, similarity), "removed-lines").withColumn("removed", F.lit(True))
 
     words = (sets.join(removed, ["doc", "line"], "left").select(*columns, "removed", each_word("prefix"))

@@ -43,8 +43,8 @@ def write_shards(rows: DataFrame, key: str, text: str, path: str, shards: int =
                  bucket_bytes: int = BUCKET_BYTES, seed: int = SEED) -> DataFrame:
     """Write ``rows`` to ``path``, one folder for each shard, and return what is there.
 
-    The result has ``shard``, ``slot`` (the row's place in its shard, without gaps) and ``row``, a struct of
-    the columns of ``rows``.
+    The result has ``shard``, ``bucket``, ``place`` (in the bucket) and ``row``, a struct of the columns of
+    ``rows``; a shard's order is by bucket and place.
     """
     total = rows.agg(F.sum(text_bytes(text))).first()[0] or 0
     buckets = max(1, ceil(total / shards / bucket_bytes))
@@ -55,22 +55,26 @@ def write_shards(rows: DataFrame, key: str, text: str, path: str, shards: int =
      .agg(F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed)).alias("rows"))
      .select("shard", "bucket", F.posexplode("rows").alias("place", "row"))
      .write.partitionBy("shard").parquet(path))
-    written = rows.sparkSession.read.schema(
+    return rows.sparkSession.read.schema(
         placed.select("bucket", F.lit(0).alias("place"), "row", "shard").schema).parquet(path)
+
+
+def with_slots(written: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of written shards, ``shard``, and ``slot``: the row's place in its shard, without gaps."""
     # One row for each bucket, and a shard's buckets are few next to its rows.
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (written.groupBy("shard", "bucket").count()
                .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
-    return written.join(offsets, ["shard", "bucket"]).select(
-        "shard", (F.col("offset") + F.col("place")).alias("slot"), "row")
+    chosen = written.select("shard", "bucket", "place", *columns)
+    return (chosen.join(offsets, ["shard", "bucket"]).withColumn("slot", F.col("offset") + F.col("place"))
+            .drop("bucket", "place", "offset"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shuffle all documents into 40 shards, and give each one's place, size and checksum."""
     docs = read_table(spark, tables_dir, "documents")
     written = write_shards(docs, "doc_id", "text", fresh_dir(spark, "shards"))
-    digest = written.select(
-        F.col("row.doc_id").alias("doc_id"), text_bytes("row.text").alias("size"),
-        F.crc32(F.coalesce(F.col("row.text"), F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot")
-    return digest.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    digest = with_slots(written, F.col("row.doc_id").alias("doc_id"), text_bytes("row.text").alias("size"),
+                        F.crc32(F.coalesce(F.col("row.text"), F.lit("")).cast("binary")).alias("text_crc32"))
+    return digest.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                         shard_of("doc_id", SHARDS + 1).alias("grown_shard"))
