@@ -32,25 +32,27 @@ HISTORY_SCHEMA = ("balance_history_id long, bank_account_id long, old_balance de
 
 
 def dedupe_updates(updates: DataFrame) -> DataFrame:
-    """One row per ``update_seq``: the earliest received copy.
+    """One row per account and ``update_seq``: the earliest received copy that holds a balance.
 
-    Ties on ``received_at`` go to the smallest (account, new_balance,
+    A copy without a balance can't be applied, so it never stands in for one
+    that can. Ties on ``received_at`` go to the smallest (new_balance,
     change_date), nulls first. Implemented as an aggregation, so copies are
     collapsed map-side before the shuffle however many there are.
     """
-    first = F.min(F.struct("received_at", "bank_account_id", "new_balance", "change_date"))
-    return (updates.groupBy("update_seq").agg(first.alias("_u"))
-            .select("update_seq", "_u.bank_account_id", "_u.new_balance", "_u.change_date", "_u.received_at"))
+    first = F.min(F.struct("received_at", "new_balance", "change_date"))
+    return (updates.where(F.col("new_balance").isNotNull())
+            .groupBy("bank_account_id", "update_seq").agg(first.alias("_u"))
+            .select("update_seq", "bank_account_id", "_u.new_balance", "_u.change_date", "_u.received_at"))
 
 
 def replay_updates(accounts: DataFrame, updates: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Every applicable update with the balance it replaced.
 
     Updates for accounts absent from ``accounts`` and updates with a NULL
-    ``new_balance`` are ignored; copies of an ``update_seq`` act as one.
+    ``new_balance`` are ignored; an account's copies of an ``update_seq`` act as one.
     Columns: update_seq, bank_account_id, old_balance, new_balance, change_date.
     """
-    applicable = dedupe_updates(updates).where(F.col("new_balance").isNotNull())
+    applicable = dedupe_updates(updates)
     opening = accounts.select("bank_account_id", F.col("balance_amount").alias("new_balance"))
     with_prev = previous_value(applicable, ["bank_account_id"], "update_seq", ["new_balance"],
                                initial=opening)
@@ -69,6 +71,11 @@ def changed(old: str | Column = "old_balance", new: str | Column = "new_balance"
     return o.isNotNull() & n.isNotNull() & (o != n)
 
 
+def balance_changes(accounts: DataFrame, updates: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Every real change, without the ids that only the stored history needs (they cost a global sort)."""
+    return replay_updates(accounts, updates, as_of).where(changed())
+
+
 def audit_balance_updates(accounts: DataFrame, updates: DataFrame, as_of: dt.date | str | None = None,
                           last_id: int = 0) -> DataFrame:
     """Balance history: one row per update that changed a balance.
@@ -77,8 +84,8 @@ def audit_balance_updates(accounts: DataFrame, updates: DataFrame, as_of: dt.dat
     ``update_seq`` order; ``change_date`` falls back to ``as_of`` (today when
     not given) for updates without a business date.
     """
-    written = replay_updates(accounts, updates, as_of).where(changed())
-    return (dense_ids(written, ["update_seq"], id_col="balance_history_id", start=last_id)
+    written = balance_changes(accounts, updates, as_of)
+    return (dense_ids(written, ["update_seq", "bank_account_id"], id_col="balance_history_id", start=last_id)
             .select(*HISTORY_COLUMNS))
 
 
@@ -205,15 +212,15 @@ def reconcile_transfers(transfers: DataFrame, history: DataFrame) -> DataFrame:
 
 
 # The balance history in plain SQL over views named like the landing tables:
-# copies of an update_seq collapse to the earliest received, updates for
-# unknown accounts or without a balance are dropped, and each remaining update
+# updates for unknown accounts or without a balance are dropped, an account's
+# copies of an update_seq collapse to the earliest received, and each update
 # is compared with the one before it (the stored balance for the first).
 AUDIT_BALANCE_UPDATES_SQL = """
 WITH updates_once AS (
   SELECT update_seq, bank_account_id, new_balance, change_date FROM (
-    SELECT *, row_number() OVER (PARTITION BY update_seq ORDER BY received_at, bank_account_id NULLS FIRST,
-                                 new_balance NULLS FIRST, change_date NULLS FIRST) AS copy_rank
-    FROM balance_update) WHERE copy_rank = 1),
+    SELECT *, row_number() OVER (PARTITION BY bank_account_id, update_seq ORDER BY received_at, new_balance,
+                                 change_date NULLS FIRST) AS copy_rank
+    FROM balance_update WHERE new_balance IS NOT NULL) WHERE copy_rank = 1),
 applied AS (
   SELECT u.update_seq, u.bank_account_id, u.new_balance, u.change_date,
          CASE WHEN row_number() OVER (PARTITION BY u.bank_account_id ORDER BY u.update_seq) = 1
@@ -221,7 +228,7 @@ applied AS (
               ELSE lag(u.new_balance) OVER (PARTITION BY u.bank_account_id ORDER BY u.update_seq) END AS old_balance
   FROM updates_once u JOIN bank_account_type a ON a.bank_account_id = u.bank_account_id
   WHERE u.new_balance IS NOT NULL)
-SELECT CAST(row_number() OVER (ORDER BY update_seq) AS BIGINT) AS balance_history_id, bank_account_id,
+SELECT CAST(row_number() OVER (ORDER BY update_seq, bank_account_id) AS BIGINT) AS balance_history_id, bank_account_id,
        old_balance, new_balance, coalesce(change_date, current_date) AS change_date
 FROM applied
 WHERE old_balance IS NOT NULL AND old_balance <> new_balance

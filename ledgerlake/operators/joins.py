@@ -8,7 +8,7 @@
   shuffle, and the aggregate's partitioning is reused by the join.
 * :func:`label_groups` groups rows by a name key (case and trailing spaces
   ignored) and labels each group with its smallest raw spelling.
-* :func:`replicated_join` is a many-to-many equi-join on a low-cardinality key
+* :func:`split_join` is a many-to-many equi-join on a low-cardinality key
   (such as one of a few dozen banks) that splits every key into salted
   sub-keys, so the work for one hot key spreads over many tasks.
 * :func:`with_tiers` is the user to free/paid tier left join.
@@ -102,19 +102,16 @@ def label_groups(df: DataFrame, text_col: str, measures: dict[str, Column]) -> D
     return (spelling_sums(df, text_col, measures).withColumnRenamed("_sub_label", text_col).drop("_cat"))
 
 
-def replicated_join(left: DataFrame, right: DataFrame, key: str, salts: int) -> DataFrame:
-    """Inner equi-join on ``key`` with every key split into ``salts`` sub-keys.
+def split_join(left: DataFrame, right: DataFrame, key: str, parts: DataFrame, spread_by: str) -> DataFrame:
+    """All pairs of ``left`` and ``right`` rows with the same ``key``, each key's work in as many parts as it needs.
 
-    Rows of ``right`` are spread over the sub-keys by a hash of their content;
-    rows of ``left`` are copied once per sub-key. Each matching pair still meets
-    exactly once, while one hot key is processed by up to ``salts`` tasks.
-    Put the smaller side on the left: it is the one that gets copied.
+    ``parts`` has one row per key with the number of its ``parts``. The rows of
+    ``right`` are spread over them by a hash of ``spread_by``; those of ``left``
+    are copied to each, so a key with one part is copied nowhere.
     """
-    if salts <= 1:
-        return left.join(right, key)
-    copied = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = right.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.lit(salts)))
-    return copied.join(spread, [key, "_salt"]).drop("_salt")
+    left = left.join(parts, key).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    right = right.join(parts, key).withColumn("_part", F.pmod(F.xxhash64(spread_by), F.col("parts")))
+    return left.drop("parts").join(right.drop("parts", spread_by), [key, "_part"]).drop("_part")
 
 
 def with_tiers(t: Tables) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import category_rows, spelling_labels
-from ledgerlake.plans.reports import history
+from ledgerlake.plans.reports import changes
 from ledgerlake.plans.spending import DESC, category_key
 from ledgerlake.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def approx_heavy_vendors(t: Tables, min_share: float = 0.01, support: float = 0.
 
 def approx_balance_change_quantiles(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     """Per month of change: exact count and approximate p05, p50, p95 of new minus old."""
-    h = history(t, as_of).withColumn("_delta", F.col("new_balance") - F.col("old_balance"))
+    h = changes(t, as_of).withColumn("_delta", F.col("new_balance") - F.col("old_balance"))
     q = F.percentile_approx("_delta", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     grouped = h.groupBy(F.trunc("change_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("changes"), q.alias("_q"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import balances
 from ledgerlake.operators.ordering import rank_within
-from ledgerlake.plans.reports import history, mean_price
+from ledgerlake.plans.reports import changes, history, mean_price
 from ledgerlake.sources.tables import Tables
 
 
@@ -35,7 +35,7 @@ def daily_balance_series(t: Tables) -> DataFrame:
 
 
 def account_change_summary(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
-    return balances.account_change_summary(t.bank_account_type, history(t, as_of), set_balances(t))
+    return balances.account_change_summary(t.bank_account_type, changes(t, as_of), set_balances(t))
 
 
 def post_transfers(t: Tables) -> DataFrame:
@@ -43,7 +43,7 @@ def post_transfers(t: Tables) -> DataFrame:
 
 
 def reconcile_transfers(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
-    return balances.reconcile_transfers(t.wire_transfer, history(t, as_of))
+    return balances.reconcile_transfers(t.wire_transfer, changes(t, as_of))
 
 
 def bank_balance_totals(t: Tables) -> DataFrame:
@@ -210,13 +210,11 @@ WHERE d.a > d.m + 5 * x.s AND d.a > 0
 def owner_balance_totals(t: Tables) -> DataFrame:
     """Per account owner: accounts owned and their total current stored balance.
 
-    The owner of an account is the user of the user-bank link written under
-    the account's id when it was opened (``bank_user_link_id =
-    bank_account_id``). One row per known user owning at least one stored
-    account: accounts, priced_accounts (non-null balances) and total_balance
+    A joint account counts for each of its owners. One row per known user
+    owning at least one stored account: accounts, priced_accounts (non-null balances) and total_balance
     (NULL when no balance is known).
     """
-    owned = (t.bank_user_acc_link.select(F.col("bank_user_link_id").alias("bank_account_id"), "user_id")
+    owned = (t.account_owner.distinct()
              .join(t.bank_account_type.select("bank_account_id", "balance_amount"), "bank_account_id")
              .join(t.user_account.select("user_id"), "user_id", "left_semi"))
     totals = owned.groupBy("user_id").agg(
@@ -229,7 +227,8 @@ def owner_balance_totals(t: Tables) -> DataFrame:
 OWNER_BALANCE_TOTALS_SQL = """
 SELECT u.user_id, u.user_first_name, u.user_last_name, count(*) AS accounts, count(a.balance_amount) AS priced_accounts,
        CAST(sum(a.balance_amount) AS DECIMAL(28,2)) AS total_balance
-FROM bank_user_acc_link l JOIN bank_account_type a ON a.bank_account_id = l.bank_user_link_id
+FROM (SELECT DISTINCT bank_account_id, user_id FROM account_owner) l
+JOIN bank_account_type a ON a.bank_account_id = l.bank_account_id
 JOIN user_account u ON u.user_id = l.user_id
 GROUP BY u.user_id, u.user_first_name, u.user_last_name
 """

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import name_key
-from ledgerlake.operators.balances import AUDIT_BALANCE_UPDATES_SQL, audit_balance_updates
+from ledgerlake.operators.balances import AUDIT_BALANCE_UPDATES_SQL, audit_balance_updates, balance_changes
 from ledgerlake.operators.joins import (
-    category_rows, label_groups, purchase_rows, replicated_join, with_tiers,
+    category_rows, label_groups, purchase_rows, split_join, with_tiers,
 )
 from ledgerlake.sources.tables import Tables
 
@@ -32,27 +32,41 @@ def history(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
     return audit_balance_updates(t.bank_account_type, t.balance_update, as_of=as_of)
 
 
-def balance_history(t: Tables, as_of: dt.date | str | None = None, salts: int = 16) -> DataFrame:
+def changes(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
+    """The same changes without ids, for reports that don't return them."""
+    return balance_changes(t.bank_account_type, t.balance_update, as_of)
+
+
+#: Pairs of a customer and a change that one part of a bank's join makes, about.
+PAIRS_PER_PART = 4_000_000
+
+
+def balance_history(t: Tables, as_of: dt.date | str | None = None, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """Every balance change with user names and banking details, joined through the bank.
 
     Account ownership is not stored, so the report joins through the bank: every
     customer of a bank is paired with every change on every account held at
     that bank; a user with two links to a bank appears twice. The output grows
     with (customers per bank) x (changes per bank). Both sides meet on
-    ``bank_id``, a key with few values, so the join is salted: the customer
-    side is copied ``salts`` times and the change side spread over the copies.
+    ``bank_id``, a key with few values, so a bank with many pairs is split:
+    its changes are spread over parts of about ``pairs_per_part`` pairs, and
+    only its customers are copied to each part.
     """
     customers = (t.user_account.select("user_id", "user_first_name", "user_last_name")
                  .join(t.bank_user_acc_link.select("user_id", "bank_id"), "user_id")
                  .join(t.bank.select("bank_id", "bank_name"), "bank_id")
                  .select("bank_id", "user_first_name", "user_last_name", "bank_name"))
-    changes = (t.bank_acc_link.select("bank_id", "bank_account_id")
+    held = (t.bank_acc_link.select("bank_id", "bank_account_id")
                .join(t.bank_account_type.select("bank_account_id", "account_name"), "bank_account_id")
-               .join(history(t, as_of).select("bank_account_id", "balance_history_id", "old_balance",
-                                              "new_balance", "change_date"), "bank_account_id")
-               .select("bank_id", "account_name", "balance_history_id", "old_balance", "new_balance",
-                       "change_date"))
-    return (replicated_join(customers, changes, "bank_id", salts)
+            .join(changes(t, as_of), "bank_account_id")
+            .select("bank_id", "account_name", "update_seq", "old_balance", "new_balance", "change_date"))
+    # Updates per bank, from a light scan, stand for its changes: they only decide how a bank is split.
+    updates = (t.balance_update.groupBy("bank_account_id").count()
+               .join(t.bank_acc_link.select("bank_id", "bank_account_id"), "bank_account_id")
+               .groupBy("bank_id").agg(F.sum("count").alias("_updates")))
+    parts = (t.bank_user_acc_link.groupBy("bank_id").agg(F.count("*").alias("_customers")).join(updates, "bank_id")
+             .select("bank_id", F.ceil(F.col("_customers") * F.col("_updates") / pairs_per_part).alias("parts")))
+    return (split_join(customers, held, "bank_id", parts, "update_seq")
             .select("user_first_name", "user_last_name", "old_balance", "new_balance", "bank_name",
                     "account_name", "change_date"))
 
@@ -71,7 +85,7 @@ JOIN history h ON h.bank_account_id = a.bank_account_id
 def max_balance_change(t: Tables, day: dt.date | str = DEFAULT_CHANGE_DAY,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """The largest signed change recorded on ``day``; one row, NULL if none."""
-    h = history(t, as_of).where(F.col("change_date") == F.lit(day).cast("date"))
+    h = changes(t, as_of).where(F.col("change_date") == F.lit(day).cast("date"))
     return h.agg(F.max(F.col("new_balance") - F.col("old_balance")).alias("difference_new_old_highest"))
 
 
@@ -192,16 +206,15 @@ LOW_AVERAGE_CATEGORIES_SQL = f"SELECT * FROM ({CATEGORY_AVERAGE_SQL}) WHERE avg_
 
 
 def owner_balance_history(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
-    """Balance history limited to each account's owner, instead of every customer of the bank.
+    """Balance history limited to each account's owners, instead of every customer of the bank.
 
-    Opening an account writes the user-bank link under the same id as the
-    account (``bank_user_link_id = bank_account_id``), so that link names
-    the owner and the bank. One row per history row of an account with such
-    a link to a known user and bank: the owner's names, old and new balance,
-    bank name, account name and change date, plus the ids.
+    One row per change, owner of the account and bank that holds it: the
+    owner's names, old and new balance, bank name, account name and change
+    date, plus the ids. Accounts without a known owner or bank have none.
     """
-    owners = (t.bank_user_acc_link.select(F.col("bank_user_link_id").alias("bank_account_id"), "user_id", "bank_id")
+    owners = (t.account_owner.distinct()
               .join(t.user_account.select("user_id", "user_first_name", "user_last_name"), "user_id")
+              .join(t.bank_acc_link.select("bank_account_id", "bank_id").distinct(), "bank_account_id")
               .join(t.bank.select("bank_id", "bank_name"), "bank_id"))
     return (history(t, as_of)
             .join(t.bank_account_type.select("bank_account_id", "account_name"), "bank_account_id")
@@ -215,7 +228,8 @@ WITH history AS ({AUDIT_BALANCE_UPDATES_SQL})
 SELECT u.user_id, u.user_first_name, u.user_last_name, h.bank_account_id, h.balance_history_id,
        h.old_balance, h.new_balance, b.bank_name, a.account_name, h.change_date
 FROM history h JOIN bank_account_type a ON a.bank_account_id = h.bank_account_id
-JOIN bank_user_acc_link l ON l.bank_user_link_id = h.bank_account_id
-JOIN user_account u ON u.user_id = l.user_id
+JOIN (SELECT DISTINCT bank_account_id, user_id FROM account_owner) o ON o.bank_account_id = h.bank_account_id
+JOIN user_account u ON u.user_id = o.user_id
+JOIN (SELECT DISTINCT bank_account_id, bank_id FROM bank_acc_link) l ON l.bank_account_id = h.bank_account_id
 JOIN bank b ON b.bank_id = l.bank_id
 """

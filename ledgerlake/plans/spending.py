@@ -193,10 +193,11 @@ def largest_purchase_per_category(t: Tables) -> DataFrame:
     tops = rows.groupBy("_cat").agg(F.max("product_price").alias("_max"), F.min(DESC).alias("_label"))
     best = (rows.join(tops, rows["_cat"].eqNullSafe(tops["_cat"]))
             .where(F.col("product_price") == F.col("_max"))
-            .select(F.col("_label").alias(DESC), "purchase_id", "vendor_id", "product_name", "product_price")
-            .distinct())
+            .select(F.col("_label").alias(DESC), "purchase_id", "transaction_id", "vendor_id", "product_name",
+                    "product_price")
+            .distinct())  # on the whole purchase: only exact copies merge
     return (best.join(t.vendor.select("vendor_id", "vendor_name"), "vendor_id", "left")
-            .select(DESC, "purchase_id", "product_name", "product_price", "vendor_name").distinct())
+            .select(DESC, "purchase_id", "product_name", "product_price", "vendor_name"))
 
 
 def category_yearly_growth(t: Tables) -> DataFrame:
@@ -396,8 +397,8 @@ LARGEST_PURCHASE_PER_CATEGORY_SQL = f"""
 WITH j AS (SELECT p.*, t.transaction_description, {_CATEGORY_KEY_SQL} AS k FROM purchase p
            JOIN user_transaction t ON t.transaction_id = p.transaction_id),
 tops AS (SELECT k, max(product_price) AS top, min(transaction_description) AS label FROM j GROUP BY k)
-SELECT DISTINCT tops.label AS transaction_description, j.purchase_id, j.product_name, j.product_price, v.vendor_name
-FROM (SELECT DISTINCT purchase_id, vendor_id, transaction_id, product_name, product_price, transaction_description, k
+SELECT tops.label AS transaction_description, j.purchase_id, j.product_name, j.product_price, v.vendor_name
+FROM (SELECT DISTINCT purchase_id, vendor_id, transaction_id, product_name, product_price, k
       FROM j) j
 JOIN tops ON tops.k IS NOT DISTINCT FROM j.k AND j.product_price = tops.top
 LEFT JOIN vendor v ON v.vendor_id = j.vendor_id

@@ -36,6 +36,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "bank_account_type": _struct(("bank_account_id", ID), ("account_name", TEXT), ("balance_amount", MONEY)),
     "bank_user_acc_link": _struct(("bank_user_link_id", ID), ("user_id", ID), ("bank_id", ID)),
     "bank_acc_link": _struct(("bank_account_link_id", ID), ("bank_id", ID), ("bank_account_id", ID)),
+    "account_owner": _struct(("bank_account_id", ID), ("user_id", ID)),
     "wire_transfer": _struct(("wire_transfer_id", ID), ("bank_account_id", ID), ("transfer_amount", MONEY),
                              ("transfer_date", DATE)),
     "balance_update": _struct(("update_seq", ID), ("bank_account_id", ID), ("new_balance", MONEY),

@@ -104,7 +104,8 @@ def daily_update_counts(spark: SparkSession, source: str, out: str, files_per_tr
             seen.write_rows("updates", attempt, dated, partition_by=["change_date"])
             seen.record(f"e{epoch}", attempt, {"updates": 1}, {})
         rows = seen.table("updates", S.SCHEMAS["balance_update"]).where(F.col("change_date").isin(days))
-        late = F.col("received_at") > F.date_add("change_date", 2).cast("timestamp")
+        # Microseconds since 1970 in UTC on both sides, so the session's time zone doesn't matter.
+        late = F.unix_micros("received_at") > (F.unix_date("change_date").cast("long") + 2) * 86_400_000_000
         recount = rows.groupBy("change_date").agg(
             F.count(F.lit(1)).alias("updates"), F.countDistinct("bank_account_id").alias("accounts"),
             F.sum(late.cast("long")).alias("late_updates"))

@@ -25,15 +25,28 @@ from ledgerlake.sources.store import _exists
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    """``table`` as a stream: ``source`` is a folder of landing tables (``<table>.parquet``) or of its files."""
+    """``table`` as a stream: ``source`` is a folder of landing tables (``<table>.parquet``) or of its files.
+
+    A landing table may be one file or a folder of part files.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if _exists(spark, os.path.join(source, f"{table}.parquet")):
+    own = os.path.join(source, f"{table}.parquet")
+    if _is_folder(spark, own):
+        return reader.parquet(own)
+    if _exists(spark, own):
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(source)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder of part files, in any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Start a stream that processes everything available now, in micro-batches, and wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
