@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.texts import read_table, scan_texts, stored
 
 FOLDS = 5
+#: Labelled texts to learn from, about; of more, a hash of the id picks so many.
+LABELLED = 20_000
 #: Letters of a word that make its stem.
 STEM = 8
 #: Stems in the lexicon at most, those of the strongest log-odds; each is in at least ``STEM_TEXTS`` texts.
@@ -150,8 +152,12 @@ def held_out(key: str) -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the calibrated probability of being toxic, learned from labels that aren't held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out("doc_id"))
-    scorer = Scorer(docs.join(labels.distinct(), "doc_id"), "text", "toxic", "doc_id")
+    labels = (read_table(spark, tables_dir, "labels").select("doc_id", "toxic").distinct()
+              .where(~held_out("doc_id") & F.col("toxic").isNotNull()))
+    share = min(1.0, LABELLED / max(1, labels.count()))
+    learned = labels.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    # About LABELLED rows at most, so they go to the texts and not the texts to them.
+    scorer = Scorer(docs.join(F.broadcast(learned), "doc_id"), "text", "toxic", "doc_id")
     return scorer.score(docs, "text", "doc_id").select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         F.when(F.col("score") >= THRESHOLD, 1).otherwise(0).alias("predicted"))
