@@ -1,21 +1,27 @@
-"""Remove repeated and nearly repeated lines by an exact set-similarity join, in Spark's own functions.
+"""Remove repeated and nearly repeated lines by an exact set-similarity join.
 
 A line is the set of its lower-case words, which spaces part. Two lines match if their Jaccard similarity is at least
 ``SIMILARITY``; a line is removed if an earlier one matches it, in the order of document id and line number.
 Lines of fewer than ``LEAST_WORDS`` different words always stay.
 
 Words are ordered by rarity, so two matching lines share a word among the first few of each (the prefix).
-Lines with a prefix word in common are compared by length, by that word's position, and by a 64-bit map of
-their words, none of which loses a match; what is left is verified on the words themselves. Equal lines are
-one from the start. Most members of a large group of near copies match the earliest line that has one of
+Lines with a prefix word in common are compared by length, by that word's position, and by a 128-bit map of
+their words, none of which loses a match; what is left is verified on the words themselves. Lines of equal sets
+are one from the start. Most members of a large group of near copies match the earliest line that has one of
 their words; they are removed first, and only the rest meets all lines, so a group doesn't make all its pairs.
 
+Words are hashed and ordered in numpy, many lines at a time; everything else is joins and aggregates.
+
 Null texts stay null, and rows without an id keep their lines. Ids are expected to be unique: rows that share
 one lose the same line numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,112 +30,220 @@ from ledgerlake.llm.texts import read_table, stored
 SIMILARITY, LEAST_WORDS = 0.8, 5
 #: Words are counted by hash in so many groups, a fixed size; only the order of words depends on the counts.
 RARITY_GROUPS = 65_536
+#: Up to so many lines to verify (some 50 MB) go to the texts; of more, the texts' lines are shuffled to them.
+BROADCAST_LINES = 1_000_000
+#: Added to the position of a word whose line is already removed; more than any line has words.
+REMOVED = 1 << 30
+#: Bytes of text that are hashed at a time.
+PIECE = 1 << 20
+#: An odd number and its inverse modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values, one to one."""
+    for shift in (32, 29, 32):
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
 
 
-def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, line, raw): every line in lower case."""
-    return (docs.where(F.col(key).isNotNull())
-            .select(F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "raw")))
+class WordHasher:
+    """64-bit hashes of all words of a text at once: differences of running sums of its bytes times powers."""
 
+    def __init__(self):
+        self.codes = mixed(np.arange(1, 257, dtype="u8"))
+        self._powers(PIECE)
 
-def words_of(raw: str) -> Column:
-    return F.array_remove(F.split(raw, " "), "")
+    def _powers(self, n: int) -> None:
+        self.up, self.down = (np.cumprod(np.concatenate((np.ones(1, "u8"), np.full(n, x, "u8"))))
+                              for x in (BASE, INVERSE))
 
+    def _piece(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(data) >= len(self.up):
+            self._powers(len(data))
+        apart = np.concatenate(([True], (data == 32) | (data == 10), [True]))
+        edges = np.flatnonzero(apart[1:] != apart[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(self.codes[data] * self.up[:len(data)])))
+        return mixed((sums[ends] - sums[starts]) * self.down[starts]), starts
 
-def hashed(lines: DataFrame) -> DataFrame:
-    """(doc, line, words, set): hashes of the different words where there are enough, and a hash of them all."""
-    words = F.sort_array(F.array_distinct(F.transform(words_of("raw"), lambda w: F.xxhash64(w))))
-    return (lines.select("doc", "line", words.alias("words")).where(F.size("words") >= LEAST_WORDS)
-            .withColumn("set", F.xxhash64("words")))
+    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each word and the number of its line."""
+        hashes, lines, first, line = [], [], 0, 0
+        while first < len(text):
+            last = len(text)
+            if last - first > PIECE:  # cut between words; a longer word stays whole
+                cut = max(text.rfind(b" ", first, first + PIECE), text.rfind(b"\n", first, first + PIECE))
+                if cut < first:
+                    cut = min((x for x in (text.find(b" ", first), text.find(b"\n", first)) if x >= 0), default=last - 1)
+                last = cut + 1
+            data = np.frombuffer(text, np.uint8, last - first, first)
+            found, starts = self._piece(data)
+            breaks = np.flatnonzero(data == 10)
+            hashes.append(found)
+            lines.append(np.searchsorted(breaks, starts) + line)
+            first, line = last, line + len(breaks)
+        join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
+        return join(hashes, "u8"), join(lines, "i8")
 
 
-def rarity_table(docs: DataFrame, text: str) -> Column:
-    """How often the words of each group occur, as a constant array of logarithms."""
-    words = F.explode(F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " "))
-    counts = dict(docs.select(words.alias("word"))
-                  .groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_GROUPS)).alias("group"))
-                  .agg((F.log(F.count("*").cast("double")) * 10_000).cast("int")).collect())
-    return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(RARITY_GROUPS))), ",").cast("array<int>")
+def text_groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, int, pa.RecordBatch, list[bytes]]]:
+    """Runs of rows with about ``PIECE`` bytes of text: first row, end, batch, and the texts."""
+    for batch in batches:
+        texts = batch.column(column).to_pylist()
+        first = held = 0
+        for i, text in enumerate(texts, 1):
+            held += len(text)
+            if held >= PIECE or i == len(texts):
+                yield first, i, batch, texts[first:i]
+                first, held = i, 0
 
 
-def with_prefix(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """Each line's set, its size, its 64-bit map, and its prefix of the rarest words."""
-    # The rarity of the word's group above 43 bits of its hash: one number that sorts by rarity.
-    rank = lambda h: F.shiftleft(F.element_at(rarity, (F.pmod(h, F.lit(RARITY_GROUPS)) + 1).cast("int")).cast("long"),
-                                 43).bitwiseOR(F.shiftrightunsigned(h, 21))
-    bit = lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                                          x.bitwiseAND(63).cast("int")))
-    size = F.size("words")
-    return lines.select("doc", "line", "set", size.alias("size"), F.aggregate("words", F.lit(0).cast("long"), bit).alias("bits"),
-                        F.slice(F.sort_array(F.transform("words", rank)), 1,
-                                size - F.ceil(size * similarity - 1e-9).cast("int") + 1).alias("prefix"))
+def rarities(texts: DataFrame) -> np.ndarray:
+    """How often the words of each group occur in column ``text``, as logarithms."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, counts = WordHasher(), np.zeros(RARITY_GROUPS, np.int64)
+        for *_, group in text_groups(batches, 0):
+            counts += np.bincount((hasher(b"\n".join(group))[0] % RARITY_GROUPS).astype(np.int64), minlength=RARITY_GROUPS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["word_group", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "word_group long, n long").groupBy("word_group").agg(F.sum("n"))
+    found = np.zeros(RARITY_GROUPS, np.int64)
+    for group, n in counts.collect():  # one row for each group
+        found[group] = int(np.log(n) * 10_000)
+    return found
+
+
+def line_prefixes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Each line with enough words: a hash of its set, its size, its 128-bit map, and its prefix of the rarest words.
+
+    ``texts`` has the columns ``doc`` and ``text``, lower-case and binary.
+    """
+    rarity = texts.sparkSession.sparkContext.broadcast(rarities(texts))
+    doc = texts.schema["doc"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for first, end, batch, group in text_groups(batches, 1):
+            hashes, line = hasher(b"\n".join(group))
+            # The rarity of the word's group above 43 bits of its hash: one number that sorts by rarity.
+            rank = rarity.value[(hashes % RARITY_GROUPS).astype(np.int64)] << 43 | (hashes >> np.uint64(21)).astype(np.int64)
+            order = np.lexsort((rank, line))
+            rank, line = rank[order], line[order]
+            new = np.ones(len(rank), bool)
+            new[1:] = (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
+            rank, line = rank[new], line[new]
+            starts = np.flatnonzero(np.diff(line, prepend=-1))
+            if not len(starts):
+                continue
+            size = np.diff(starts, append=len(line))
+            sets = np.add.reduceat(mixed(rank.view("u8")), starts).view("i8")
+            bit = np.uint64(1) << (rank & 63).astype("u8")
+            low, high = (np.bitwise_xor.reduceat(np.where(rank >> 6 & 1 == half, bit, np.uint64(0)), starts).view("i8")
+                         for half in (0, 1))
+            length = np.where(size >= LEAST_WORDS, size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1, 0)
+            at = np.arange(len(line)) - np.repeat(starts, size)
+            prefix = rank[at < np.repeat(length, size)]
+            keep = size >= LEAST_WORDS
+            offsets = np.concatenate(([0], np.cumsum(length[keep]))).astype(np.int32)
+            # Texts are joined by a line break, so each one's lines follow those of the texts before it.
+            before = np.concatenate(([0], np.cumsum([t.count(b"\n") + 1 for t in group])))
+            number = line[starts][keep]
+            row = np.searchsorted(before, number, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row + first)), pa.array((number - before[row]).astype(np.int32)),
+                 pa.array(sets[keep]), pa.array(size[keep].astype(np.int32)), pa.array(low[keep]), pa.array(high[keep]),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix))],
+                names=["doc", "line", "set", "size", "low", "high", "prefix"])
+
+    return texts.select("doc", "text").mapInArrow(
+        run, f"doc {doc}, line int, set long, size int, low long, high long, prefix array<long>")
 
 
 def may_match(similarity: float) -> Column:
     """Whether rows ``a`` and ``b`` with the same prefix word can match; b is the earlier one.
 
-    ``open`` counts the words from this one on, or is 0 if the line is already removed; removed lines still
-    remove others. Both rows use the same columns, so that Spark shuffles the words once for both.
+    ``at`` counts the words before this one, and is ``REMOVED`` more if the line is already removed; removed lines
+    still remove others. This is no filter of one side, so that Spark shuffles the words once for both.
     """
     total = F.col("a.size") + F.col("b.size")
     shared = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)  # words that a match has in common
-    return ((F.struct("b.doc", "b.line") < F.struct("a.doc", "a.line"))
+    differ = lambda bits: F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
+    return ((differ("low") + differ("high") <= total - 2 * shared)
+            & ((F.col("b.doc") < F.col("a.doc")) | (F.col("b.doc") == F.col("a.doc")) & (F.col("b.line") < F.col("a.line")))
             & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-            & (F.least("a.open", F.col("a.size") - F.col("a.at"),
-                       F.greatest("b.open", F.col("b.size") - F.col("b.at"))) >= shared)
-            & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total - 2 * shared))
+            & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at") % REMOVED) >= shared))
+
 
+def similar(pairs: DataFrame, similarity: float) -> DataFrame:
+    """(doc, line) of the rows whose texts ``raw`` and ``raw_b`` have similar sets of words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for raw, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                a, b = set(raw.split(b" ")) - {b""}, set(other.split(b" ")) - {b""}
+                common = len(a & b)
+                keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """(doc, line) of each pair's later line, for pairs whose words really are that similar."""
-    pairs = stored(pairs.select("a.doc", "a.line", F.col("b.doc").alias("doc_b"), F.col("b.line").alias("line_b"))
-                   .distinct(), "line-pairs")
-    named = pairs.select("doc", "line").union(pairs.select("doc_b", "line_b")).distinct()
+    pairs = pairs.select("doc", "line", *(F.col(c).cast("binary").alias(c) for c in ("raw", "raw_b")))
+    return pairs.mapInArrow(run, pairs.select("doc", "line").schema)
+
+
+def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(doc, line) of each pair's later line, for stored pairs (doc, line, earlier) that really are that similar."""
+    pairs = pairs.select("doc", "line", F.col("earlier.doc").alias("doc_b"), F.col("earlier.line").alias("line_b"))
+    named = stored(pairs.select("doc", "line").union(pairs.select("doc_b", "line_b")).distinct(), "named-lines")
+    if named.count() <= BROADCAST_LINES:
+        named = F.broadcast(named)
+    lines = docs.select("doc", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "raw"))
     raw = stored(lines.join(named, ["doc", "line"], "left_semi"), "paired-lines")
-    words = raw.select("doc", "line", F.array_distinct(words_of("raw")).alias("words"))
-    earlier = words.toDF("doc_b", "line_b", "words_b")
-    common = F.size(F.array_intersect("words", "words_b"))
-    return (pairs.join(words, ["doc", "line"]).join(earlier, ["doc_b", "line_b"])
-            .where(common >= similarity * (F.size("words") + F.size("words_b") - common) - 1e-9)
-            .select("doc", "line").distinct())
+    both = pairs.join(raw, ["doc", "line"]).join(raw.toDF("doc_b", "line_b", "raw_b"), ["doc_b", "line_b"])
+    return stored(similar(both, similarity).distinct(), "removed-lines")
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that an earlier one matches."""
-    lines = split_lines(docs, key, text)
-    first = F.min(F.struct("doc", "line", "size", "bits", "prefix")).alias("first")
-    sets = stored(with_prefix(hashed(lines), rarity_table(docs, text), similarity)
-                  .groupBy("set").agg(first).select("set", "first.*"), "line-sets")
-    each_word = lambda prefix: F.posexplode(prefix).alias("at", "word")
-    columns = ["doc", "line", "size", "bits"]
+    docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("doc"), F.lower(text).cast("binary").alias("text"))
+    place, columns = ["doc", "line"], ["doc", "line", "size", "low", "high"]
+    known = stored(line_prefixes(docs, similarity), "line-prefixes")
+    firsts = known.groupBy("set", "size", "low").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    copies = stored(known.select(*place).join(firsts, place, "left_anti").distinct(), "copied-lines")
+    sets = known.join(copies, place, "left_anti")
+    earlier = F.struct("b.doc", "b.line").alias("earlier")
 
     # Members of a large group share the more frequent words at the end of their prefixes.
-    few = sets.select(*columns, each_word(F.slice("prefix", F.greatest(F.lit(1), F.size("prefix") - 2), F.lit(3))))
-    few = few.select(*columns, "word", F.lit(0).alias("at"), F.col("size").alias("open"))
-    earlier = Window.partitionBy("word").orderBy("doc", "line")
-    met = few.withColumn("b", F.first(F.struct(*columns, "at", "open")).over(earlier))
-    pairs = met.select(F.struct(*columns, "at", "open").alias("a"), "b").where(may_match(similarity))
-    removed = stored(verified(pairs, lines, similarity), "removed-lines").withColumn("removed", F.lit(True))
-
-    words = (sets.join(removed, ["doc", "line"], "left").select(*columns, "removed", each_word("prefix"))
-             .select(*columns, "word", "at", F.when(F.col("removed"), 0).otherwise(F.col("size") - F.col("at")).alias("open")))
-    pairs = words.alias("a").join(words.alias("b"), "word").where(may_match(similarity))
-    removed = removed.union(verified(pairs, lines, similarity).withColumn("removed", F.lit(True)))
+    few = sets.select(*columns, F.explode(F.slice("prefix", F.greatest(F.lit(1), F.size("prefix") - 1), F.lit(2)))
+                      .alias("word"))
+    earliest = F.first(F.struct(*columns)).over(Window.partitionBy("word").orderBy(*place))
+    met = few.withColumn("b", earliest).select(
+        F.struct(*columns, F.lit(0).alias("at")).alias("a"), F.struct("b.*", F.lit(0).alias("at")).alias("b"))
+    removed = verified(stored(met.where(may_match(similarity)).select("a.doc", "a.line", earlier).distinct(),
+                              "line-pairs"), docs, similarity)
 
-    kept = (sets.select("set", "doc", "line").join(removed, ["doc", "line"], "left").where("removed is null")
-            .select("set", F.col("doc").alias("kept_doc"), F.col("line").alias("kept_line")))
-    again = F.col("kept_doc").isNull() | (F.struct("doc", "line") != F.struct("kept_doc", "kept_line"))
-    return hashed(lines).select("doc", "line", "set").join(kept, "set", "left").where(again).select("doc", "line")
+    words = (sets.join(removed.withColumn("removed", F.lit(True)), place, "left")
+             .select(*columns, "removed", F.posexplode("prefix").alias("at", "word"))
+             .select(*columns, "word", (F.col("at") + F.when(F.col("removed"), REMOVED).otherwise(0)).alias("at")))
+    pairs = stored(words.alias("a").join(words.alias("b"), "word").where(may_match(similarity))
+                   .select("a.doc", "a.line", earlier).distinct(), "line-pairs")
+    # Most lines match the earliest candidate; only the others are compared with all of theirs.
+    nearest = verified(pairs.groupBy(*place).agg(F.min("earlier").alias("earlier")), docs, similarity)
+    others = verified(pairs.join(nearest, place, "left_anti"), docs, similarity)
+    return copies.union(removed).union(nearest).union(others)
 
 
 def without_repeated_lines(docs: DataFrame, key: str, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """All rows and columns of ``docs`` with the repeated lines taken out of ``text``, and ``lines_removed``."""
-    gone = (repeated_lines(docs.select(key, text), key, text, similarity)
-            .groupBy("doc").agg(F.collect_set("line").alias("_gone")))
-    lines = F.split(text, "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    kept = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    joined = docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(key) == F.col("_doc"), "left")
+    # Stored, so that Spark knows its size and moves the texts only if there is too much to broadcast.
+    gone = stored(repeated_lines(docs.select(key, text), key, text, similarity)
+                  .groupBy("doc").agg(F.collect_set("line").alias("_gone")), "lines-by-document")
+    joined = (docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(key) == F.col("_doc"), "left")
+              .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n"))))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
     return joined.select(
         *(F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(f"`{c}`")
           for c in docs.columns),

@@ -65,6 +65,41 @@ def test_near_duplicates_keep_every_row(texts):
     assert got == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
 
 
+def test_repeated_lines_equal_a_comparison_of_all_lines(texts, monkeypatch):
+    monkeypatch.setattr(lines, "BROADCAST_LINES", 3)
+    draw = random.Random(5)
+    vocabulary = [f"w{i}é" for i in range(400)] + ["THE", "the", "of", "ß"]
+    made = [" ".join(draw.choices(vocabulary, k=draw.randint(3, 30))) for _ in range(60)]
+    for line in made[:40]:  # near copies of each, and copies in another order
+        for _ in range(draw.randint(1, 6)):
+            words = line.split(" ")
+            words[draw.randrange(len(words))] = draw.choice(vocabulary)
+            made += [" ".join(words), "  ".join(sorted(words))]
+    draw.shuffle(made)
+    rows = ["\n".join(made[i:i + 7]) for i in range(0, len(made), 7)] + [None, "", "\n\n"]
+    sets, gone = [], set()
+    for doc, text in enumerate(rows):
+        for number, line in enumerate((text or "").split("\n")):
+            words = set(line.lower().split())
+            if len(words) >= 5:
+                if any(len(words & s) >= 0.8 * len(words | s) for s in sets):
+                    gone.add((doc, number))
+                sets.append(words)
+    found = lines.repeated_lines(texts(*rows), "doc_id", "text").collect()
+    assert len(gone) > 50 and {tuple(r) for r in found} == gone
+
+
+def test_word_hashes_do_not_depend_on_pieces(monkeypatch):
+    text = "ab  cd\nab é\n\n cd ".encode() + b"x" * 50 + b" ab"
+    whole = lines.WordHasher()(text)
+    monkeypatch.setattr(lines, "PIECE", 7)
+    parts = lines.WordHasher()(text)
+    assert [x.tolist() for x in whole] == [x.tolist() for x in parts]
+    hashes, line = whole[0].tolist(), whole[1].tolist()
+    assert line == [0, 0, 1, 1, 3, 3, 3] and hashes[0] == hashes[2] == hashes[6] and hashes[1] == hashes[4]
+    assert len(set(hashes)) == 4
+
+
 def test_repeated_lines_go_and_short_or_first_ones_stay(texts):
     near = LINE.replace("eleven", "twelve")
     docs = texts(f"{LINE}\nYes.\nfresh words that nobody else has", None, f"Yes.\n{near}\nother words are here to stay now", "", LINE)
