@@ -10,6 +10,10 @@ Readers see only attempts named in the load log, so a batch that failed half
 way is invisible, and its retry writes a fresh attempt instead of deleting
 anything. A batch already in the log is not run again. This assumes one
 writer per store at a time.
+
+A full refresh is written to a new folder below the root, with a log of its
+own, and becomes the store's content when its name is appended to
+``<root>/refreshes``. What was there before is no longer read.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("last_ids", T.MapType(T.StringType(), T.LongType())),
 ])
 
+REFRESH_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -43,7 +49,26 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.base = self.root = root.rstrip("/")
+        if _exists(spark, f"{self.base}/refreshes"):
+            last = spark.read.schema(REFRESH_SCHEMA).parquet(f"{self.base}/refreshes").agg(
+                F.max(F.struct("number", "folder")).alias("last")).first().last
+            self.refresh, self.root = last.number, f"{self.base}/{last.folder}"
+        else:
+            self.refresh = 0
+
+    # Full refresh ----------------------------------------------------------------
+
+    def new_refresh(self) -> Store:
+        """An empty store in a new folder below this one's root, which nobody reads before it is published."""
+        return Store(self.spark, f"{self.base}/refresh-{uuid.uuid4().hex[:12]}")
+
+    def publish_refresh(self, fresh: Store) -> None:
+        """Make the content of ``fresh`` that of this store, in one small file."""
+        row = (self.refresh + 1, os.path.basename(fresh.root))
+        (self.spark.createDataFrame([row], REFRESH_SCHEMA).coalesce(1).write.mode("append")
+         .parquet(f"{self.base}/refreshes"))
+        self.refresh, self.root = row[0], fresh.root
 
     # Load log ------------------------------------------------------------------
 

@@ -82,14 +82,24 @@ def test_unrecorded_attempt_is_invisible(spark, out_dir):
     assert store.recorded("b9") is None
 
 
-def test_rebuild_needs_a_new_folder_and_recreates_empty_history(spark, out_dir):
-    banks = spark.createDataFrame([(5, "Bank A", 5551112222), (6, "bank a ", None)],
-                                  "request_seq long, bank_name string, bank_phone_number long")
-    counts = {r.table_name: r.row_count for r in loading.rebuild_tables(spark, {"banks": banks}, out_dir).collect()}
-    assert counts["bank"] == 1 and counts["balance_change_history"] == 0 and len(counts) == 12
-    with pytest.raises(ValueError):
-        loading.rebuild_tables(spark, {"banks": banks}, out_dir)
-    assert [r.bank_id for r in Store(spark, out_dir).table("bank").where(F.col("bank_name") == "Bank A").collect()] == [1]
+def test_rebuild_replaces_what_the_store_holds(spark, out_dir):
+    # Made-up banks; one without a name is rejected, and its id stays unused.
+    banks = lambda *names: {"banks": spark.createDataFrame(
+        [(i, n, 5551234567) for i, n in enumerate(names, 1)], "request_seq long, bank_name string, bank_phone_number long")}
+    loading.load_batch(spark, Store(spark, out_dir), "first", banks("Old One", "Old Two"))
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in loading.rebuild_tables(spark, banks("New", None), out_dir).collect()}
+        assert counts["bank"] == 1 and counts["balance_change_history"] == 0 and len(counts) == 12
+        store = Store(spark, out_dir)
+        assert [(r.bank_id, r.bank_name) for r in store.table("bank").collect()] == [(1, "New")]
+        assert store.recorded("first") is None
+    loading.load_batch(spark, Store(spark, out_dir), "next", banks("Later"))
+    assert {(r.bank_id, r.bank_name) for r in Store(spark, out_dir).table("bank").collect()} == {(1, "New"), (3, "Later")}
+
+
+def test_a_load_continues_after_the_given_last_id(spark, out_dir):
+    banks = spark.createDataFrame([(7, "Made Up", 5551234567)], "request_seq long, bank_name string, bank_phone_number long")
+    assert [r.bank_id for r in loading.load_once(spark, "banks", banks, out_dir, start_ids={"bank_id": 40}).collect()] == [41]
 
 
 def test_quarantine_splits_every_row_once(spark, data_root, out_dir):
