@@ -88,10 +88,15 @@ class WordHasher:
         return join(hashes, "u8"), join(lines, "i8")
 
 
+def lower_case(text: bytes) -> bytes:
+    """The text in lower case; bytes that aren't UTF-8 stay."""
+    return text.decode("utf-8", "surrogateescape").lower().encode("utf-8", "surrogateescape")
+
+
 def text_groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, int, pa.RecordBatch, list[bytes]]]:
-    """Runs of rows with about ``PIECE`` bytes of text: first row, end, batch, and the texts."""
+    """Runs of rows with about ``PIECE`` bytes of text: first row, end, batch, and the texts in lower case."""
     for batch in batches:
-        texts = batch.column(column).to_pylist()
+        texts = [lower_case(text) for text in batch.column(column).to_pylist()]
         first = held = 0
         for i, text in enumerate(texts, 1):
             held += len(text)
@@ -119,7 +124,7 @@ def rarities(texts: DataFrame) -> np.ndarray:
 def line_prefixes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Each line with enough words: a hash of its set, its size, its 128-bit map, and its prefix of the rarest words.
 
-    ``texts`` has the columns ``doc`` and ``text``, lower-case and binary.
+    ``texts`` has the columns ``doc`` and ``text``, the latter binary.
     """
     rarity = texts.sparkSession.sparkContext.broadcast(rarities(texts))
     doc = texts.schema["doc"].dataType.simpleString()
@@ -130,7 +135,8 @@ def line_prefixes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             hashes, line = hasher(b"\n".join(group))
             # The rarity of the word's group above 43 bits of its hash: one number that sorts by rarity.
             rank = rarity.value[(hashes % RARITY_GROUPS).astype(np.int64)] << 43 | (hashes >> np.uint64(21)).astype(np.int64)
-            order = np.lexsort((rank, line))
+            order = np.argsort(rank)
+            order = order[np.argsort(line[order].astype(np.min_scalar_type(line.max(initial=0))), kind="stable")]
             rank, line = rank[order], line[order]
             new = np.ones(len(rank), bool)
             new[1:] = (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
@@ -171,19 +177,21 @@ def may_match(similarity: float) -> Column:
     total = F.col("a.size") + F.col("b.size")
     shared = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)  # words that a match has in common
     differ = lambda bits: F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
-    return ((differ("low") + differ("high") <= total - 2 * shared)
-            & ((F.col("b.doc") < F.col("a.doc")) | (F.col("b.doc") == F.col("a.doc")) & (F.col("b.line") < F.col("a.line")))
+    # The cheapest and strictest come first: most pairs end there.
+    return (((F.col("b.doc") < F.col("a.doc")) | (F.col("b.doc") == F.col("a.doc")) & (F.col("b.line") < F.col("a.line")))
+            & (differ("low") * (1 + similarity) <= total * (1 - similarity) + 1e-6)
             & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
+            & (differ("low") + differ("high") <= total - 2 * shared)
             & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at") % REMOVED) >= shared))
 
 
 def similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """(doc, line) of the rows whose texts ``raw`` and ``raw_b`` have similar sets of words."""
+    """(doc, line) of the rows whose lines ``raw`` and ``raw_b`` have similar sets of lower-case words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for raw, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = set(raw.split(b" ")) - {b""}, set(other.split(b" ")) - {b""}
+                a, b = (set(lower_case(x).split(b" ")) - {b""} for x in (raw, other))
                 common = len(a & b)
                 keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -196,9 +204,10 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """(doc, line) of each pair's later line, for stored pairs (doc, line, earlier) that really are that similar."""
     pairs = pairs.select("doc", "line", F.col("earlier.doc").alias("doc_b"), F.col("earlier.line").alias("line_b"))
     named = stored(pairs.select("doc", "line").union(pairs.select("doc_b", "line_b")).distinct(), "named-lines")
+    holders = named.select("doc").distinct()
     if named.count() <= BROADCAST_LINES:
-        named = F.broadcast(named)
-    lines = docs.select("doc", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "raw"))
+        named, holders = F.broadcast(named), F.broadcast(holders)
+    lines = docs.join(holders, "doc", "left_semi").select("doc", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "raw"))
     raw = stored(lines.join(named, ["doc", "line"], "left_semi"), "paired-lines")
     both = pairs.join(raw, ["doc", "line"]).join(raw.toDF("doc_b", "line_b", "raw_b"), ["doc_b", "line_b"])
     return stored(similar(both, similarity).distinct(), "removed-lines")
@@ -207,7 +216,7 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that an earlier one matches."""
     docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).alias("doc"), F.lower(text).cast("binary").alias("text"))
+        F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
     place, columns = ["doc", "line"], ["doc", "line", "size", "low", "high"]
     known = stored(line_prefixes(docs, similarity), "line-prefixes")
     firsts = known.groupBy("set", "size", "low").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
