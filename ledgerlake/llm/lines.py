@@ -1,8 +1,9 @@
 """Remove repeated and nearly repeated lines by an exact set-similarity join.
 
-A line is the set of its lower-case words, which spaces part. Two lines match if their Jaccard similarity is at least
-``SIMILARITY``; a line is removed if an earlier one matches it, in the order of document id and line number.
-Lines of fewer than ``LEAST_WORDS`` different words always stay.
+A line is the set of its lower-case words, which white space parts. Two lines match if their Jaccard similarity is at
+least ``SIMILARITY``; a line is removed if an earlier one matches it, in the order of document id and line number.
+Lines without a word always stay. A line of very few words, or of one long word in a script without spaces, can match
+only an equal set.
 
 Words are ordered by rarity, so two matching lines share a word among the first few of each (the prefix).
 Lines with a prefix word in common are compared by length, by that word's position, and by a 128-bit map of
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import read_table, stored
 
-SIMILARITY, LEAST_WORDS = 0.8, 5
+SIMILARITY = 0.8
 #: Words are counted by hash in so many groups, a fixed size; only the order of words depends on the counts.
 RARITY_GROUPS = 65_536
 #: Up to so many lines to verify (some 50 MB) go to the texts; of more, the texts' lines are shuffled to them.
@@ -62,7 +63,7 @@ class WordHasher:
     def _piece(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(data) >= len(self.up):
             self._powers(len(data))
-        apart = np.concatenate(([True], (data == 32) | (data == 10), [True]))
+        apart = np.concatenate(([True], (data == 32) | (data - np.uint8(9) < 5), [True]))  # as bytes.split does
         edges = np.flatnonzero(apart[1:] != apart[:-1])
         starts, ends = edges[::2], edges[1::2]
         sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(self.codes[data] * self.up[:len(data)])))
@@ -122,9 +123,9 @@ def rarities(texts: DataFrame) -> np.ndarray:
 
 
 def line_prefixes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Each line with enough words: a hash of its set, its size, its 128-bit map, and its prefix of the rarest words.
+    """Each line with a word: a hash of its set, its size, its 128-bit map, and its prefix of the rarest words.
 
-    ``texts`` has the columns ``doc`` and ``text``, the latter binary.
+    The prefix is empty if only an equal set can match. ``texts`` has the columns ``doc`` and ``text``, the latter binary.
     """
     rarity = texts.sparkSession.sparkContext.broadcast(rarities(texts))
     doc = texts.schema["doc"].dataType.simpleString()
@@ -137,30 +138,32 @@ def line_prefixes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             rank = rarity.value[(hashes % RARITY_GROUPS).astype(np.int64)] << 43 | (hashes >> np.uint64(21)).astype(np.int64)
             order = np.argsort(rank)
             order = order[np.argsort(line[order].astype(np.min_scalar_type(line.max(initial=0))), kind="stable")]
-            rank, line = rank[order], line[order]
+            rank, line, hashes = rank[order], line[order], hashes[order]
             new = np.ones(len(rank), bool)
             new[1:] = (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
-            rank, line = rank[new], line[new]
+            rank, line, hashes = rank[new], line[new], hashes[new]
             starts = np.flatnonzero(np.diff(line, prepend=-1))
             if not len(starts):
                 continue
             size = np.diff(starts, append=len(line))
-            sets = np.add.reduceat(mixed(rank.view("u8")), starts).view("i8")
+            # From whole hashes: a line of one word is no more than this sum.
+            sets = np.add.reduceat(hashes, starts).view("i8")
             bit = np.uint64(1) << (rank & 63).astype("u8")
             low, high = (np.bitwise_xor.reduceat(np.where(rank >> 6 & 1 == half, bit, np.uint64(0)), starts).view("i8")
                          for half in (0, 1))
-            length = np.where(size >= LEAST_WORDS, size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1, 0)
+            # The most similar other set has one word more.
+            length = np.where(size >= similarity * (size + 1) - 1e-9,
+                              size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1, 0)
             at = np.arange(len(line)) - np.repeat(starts, size)
             prefix = rank[at < np.repeat(length, size)]
-            keep = size >= LEAST_WORDS
-            offsets = np.concatenate(([0], np.cumsum(length[keep]))).astype(np.int32)
+            offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
             # Texts are joined by a line break, so each one's lines follow those of the texts before it.
             before = np.concatenate(([0], np.cumsum([t.count(b"\n") + 1 for t in group])))
-            number = line[starts][keep]
+            number = line[starts]
             row = np.searchsorted(before, number, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row + first)), pa.array((number - before[row]).astype(np.int32)),
-                 pa.array(sets[keep]), pa.array(size[keep].astype(np.int32)), pa.array(low[keep]), pa.array(high[keep]),
+                 pa.array(sets), pa.array(size.astype(np.int32)), pa.array(low), pa.array(high),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix))],
                 names=["doc", "line", "set", "size", "low", "high", "prefix"])
 
@@ -191,7 +194,7 @@ def similar(pairs: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             keep = []
             for raw, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = (set(lower_case(x).split(b" ")) - {b""} for x in (raw, other))
+                a, b = (set(lower_case(x).split()) for x in (raw, other))
                 common = len(a & b)
                 keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))

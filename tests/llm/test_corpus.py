@@ -69,7 +69,7 @@ def test_repeated_lines_equal_a_comparison_of_all_lines(texts, monkeypatch):
     monkeypatch.setattr(lines, "BROADCAST_LINES", 3)
     draw = random.Random(5)
     vocabulary = [f"w{i}é" for i in range(400)] + ["THE", "the", "of", "ß"]
-    made = [" ".join(draw.choices(vocabulary, k=draw.randint(3, 30))) for _ in range(60)]
+    made = [" ".join(draw.choices(vocabulary, k=draw.randint(1, 30))) for _ in range(60)]
     for line in made[:40]:  # near copies of each, and copies in another order
         for _ in range(draw.randint(1, 6)):
             words = line.split(" ")
@@ -81,7 +81,7 @@ def test_repeated_lines_equal_a_comparison_of_all_lines(texts, monkeypatch):
     for doc, text in enumerate(rows):
         for number, line in enumerate((text or "").split("\n")):
             words = set(line.lower().split())
-            if len(words) >= 5:
+            if words:
                 if any(len(words & s) >= 0.8 * len(words | s) for s in sets):
                     gone.add((doc, number))
                 sets.append(words)
@@ -100,12 +100,20 @@ def test_word_hashes_do_not_depend_on_pieces(monkeypatch):
     assert len(set(hashes)) == 4
 
 
-def test_repeated_lines_go_and_short_or_first_ones_stay(texts):
+def test_repeated_lines_go_and_first_ones_stay(texts):
     near = LINE.replace("eleven", "twelve")
     docs = texts(f"{LINE}\nYes.\nfresh words that nobody else has", None, f"Yes.\n{near}\nother words are here to stay now", "", LINE)
     got = {r.doc_id: (r.text, r.lines_removed) for r in lines.without_repeated_lines(docs, "doc_id").collect()}
     assert got == {0: (f"{LINE}\nYes.\nfresh words that nobody else has", 0), 1: (None, 0), 3: ("", 0), 4: ("", 1),
-                   2: ("Yes.\nother words are here to stay now", 1)}
+                   2: ("other words are here to stay now", 2)}
+
+
+def test_short_lines_and_lines_without_spaces_are_compared(texts):
+    chinese = "这是一行没有空格的文字"
+    docs = texts(f"All rights reserved.\n\n{chinese}\r\n\r\n\t\none two three four", f"{chinese}\n\n\r\n\t\nAll rights",
+                 "all rights  reserved.\none two three four five\none two three")
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(docs, "doc_id").collect()}
+    assert got == {0: f"All rights reserved.\n\n{chinese}\r\n\r\n\t\none two three four", 1: "\n\r\n\t\nAll rights", 2: "one two three"}
 
 
 def test_benchmark_items_are_found_with_edits(texts, spark):
