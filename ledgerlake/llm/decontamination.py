@@ -83,7 +83,8 @@ class Finder:
         found = []
         for n, starts in sorted(windows.items()):
             item, best = self.items[n], None
-            size, spare, past = len(item.text), item.edits, -1
+            size, spare = len(item.text), item.edits
+            past = -size - 1  # an item that lacks its beginning starts before the text
             for start in sorted(starts):
                 if start <= past:
                     continue

@@ -124,6 +124,14 @@ def test_benchmark_items_are_found_with_edits(texts, spark):
     assert got == {0: [(1, 0)], 1: [(1, 1)], 2: [], 3: [], 4: []}
 
 
+def test_items_without_their_beginning_are_found_at_the_start_of_a_text(texts, spark):
+    item = "the quick brown fox jumps over the lazy dog while the cat sleeps in the warm sun"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = texts(item[1:], f"{item[4:]} and more", f"{item[5:]} and more")
+    got = {r.doc_id: [(x.edits, x.end) for x in r.leaks] for r in decontamination.find_items(docs, items, ["doc_id"]).collect()}
+    assert got == {0: [(1, len(item) - 1)], 1: [(4, len(item) - 4)], 2: []}
+
+
 def test_shards_hold_every_row_once_without_gaps(texts, out_dir):
     docs = texts(*(f"text {i % 50}" if i % 9 else None for i in range(300)))
     written = sharding.write_shards(docs, "doc_id", "text", f"{out_dir}/shards", shards=7, bucket_bytes=100)
