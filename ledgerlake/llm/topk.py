@@ -3,7 +3,7 @@
 Each task builds ball trees over its own rows. A ball of centre c and radius r bounds every inner product
 with a query q by q.c + |q| r. Nodes whose bound is below the query's current k-th best score are cut; the
 remaining leaves are visited in the order of their bounds, and the k-th score is shared by all trees of a
-task. It starts from the k-th best score among the queries themselves, so tasks prune from their first leaf.
+task. If the queries are rows too, it starts from the k-th best score among them, so tasks prune from their first leaf.
 
 Queries are handled in blocks of bounded size, each broadcast to all rows. Vectors that are null or hold null
 or non-finite components, and rows without an id, take no part; shorter vectors count as padded with zeros.
@@ -112,17 +112,23 @@ class Best:
             self.add(new)
 
 
-def top_k(rows: DataFrame, queries: DataFrame, k: int, query_block: int = QUERY_BLOCK) -> DataFrame:
-    """(query_id, rank, id, score) of the k best rows for each query; both tables are (id, vector)."""
+def top_k(rows: DataFrame, queries: DataFrame, k: int, query_block: int = QUERY_BLOCK,
+          queries_are_rows: bool = False) -> DataFrame:
+    """(query_id, rank, id, score) of the k best rows for each query; both tables are (id, vector).
+
+    ``queries_are_rows`` promises that ``rows`` holds every query, which only makes the search faster.
+    """
     spark = rows.sparkSession
     path, schema = fresh_dir(spark, "top-k"), "query_id long, id long, score long"
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     for n, block in enumerate(row_blocks(queries, query_block)):
         ids, vectors = np.array([r.id for r in block]), matrix([r.vector for r in block])
-        # The k-th best of any candidates is a lower bound for the k-th best of all.
-        among = vectors @ vectors.T
-        np.fill_diagonal(among, -np.inf)
-        least = -np.partition(-among, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(ids), -np.inf)
+        least = np.full(len(ids), -np.inf)
+        if queries_are_rows and len(ids) > k:
+            # The k-th best of any candidates is a lower bound for the k-th best of all.
+            among = vectors @ vectors.T
+            np.fill_diagonal(among, -np.inf)
+            least = -np.partition(-among, k - 1, axis=1)[:, k - 1]
         shared = spark.sparkContext.broadcast((ids, vectors, least))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -167,4 +173,4 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int, query_block: int = QUERY_
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     rows = whole_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
-    return top_k(rows, rows.where(F.col("id") % 100 == 0), 10).withColumnRenamed("id", "vec_id")
+    return top_k(rows, rows.where(F.col("id") % 100 == 0), 10, queries_are_rows=True).withColumnRenamed("id", "vec_id")

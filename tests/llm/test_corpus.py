@@ -172,6 +172,13 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_of_queries_that_are_no_rows(spark):
+    rows = spark.createDataFrame([(i, [i % 7, 1]) for i in range(50)], "id long, vector array<long>")
+    queries = spark.createDataFrame([(100 + i, [90, i]) for i in range(8)], "id long, vector array<long>")
+    got = [tuple(r) for r in topk.top_k(rows, queries, 2).orderBy("query_id", "rank").collect()]
+    assert got == [(100 + i, n + 1, x, 540 + i) for i in range(8) for n, x in enumerate((6, 13))]
+
+
 def test_languages_are_told_apart(texts):
     rng = random.Random(2)
     words = {"aa": "the and with this that from".split(), "bb": "und der nicht mit eine auch".split()}
