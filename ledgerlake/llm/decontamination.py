@@ -5,8 +5,8 @@ Documents and items are reduced to lower-case words with single spaces. An item
 within the budget holds at least one piece unchanged. One automaton finds the exact hits of all pieces in a
 whole text; around each, Myers' bit-parallel algorithm gives the item's smallest edit distance.
 
-Items of fewer than ``LEAST_CHARACTERS`` characters after this reduction (null ones too) would be found almost
-anywhere and take no part; repeated items are each reported. A null or empty document holds no item. Lengths
+Items of fewer than ``LEAST_CHARACTERS`` characters after this reduction count only as whole words without edits.
+Items without a word (null ones too) take no part; repeated items are each reported. A null or empty document holds no item. Lengths
 and edits are counted in UTF-8 bytes.
 """
 
@@ -30,7 +30,8 @@ def plain(text: bytes | None) -> str:
 
 class Item:
     def __init__(self, item_id, text: str):
-        self.item_id, self.text, self.edits = item_id, text, len(text) // CHARACTERS_PER_EDIT
+        self.item_id, self.text = item_id, text
+        self.edits = len(text) // CHARACTERS_PER_EDIT if len(text) >= LEAST_CHARACTERS else 0
         self.places: dict[str, int] = {}
         for i, c in enumerate(text):
             self.places[c] = self.places.get(c, 0) | 1 << i
@@ -85,6 +86,8 @@ class Finder:
             item, best = self.items[n], None
             size, spare = len(item.text), item.edits
             past = -size - 1  # an item that lacks its beginning starts before the text
+            if not spare:  # a short item: its first place between spaces or the text's ends
+                starts = sorted(s for s in starts if text[max(0, s - 1):s] in " " and text[s + size:s + size + 1] in " ")[:1]
             for start in sorted(starts):
                 if start <= past:
                     continue
@@ -107,7 +110,7 @@ def find_items(docs: DataFrame, items: DataFrame, keep: list[str], text: str = "
     found = docs.select(*keep, *({text} - set(keep)), F.lit(None).cast(kind).alias("_before"))
     held = [c for c in found.columns if c != "_before"]
     for block in row_blocks(usable, BLOCK_BYTES, lambda r: len(r.text or b"")):
-        texts = [(r.id, t) for r in block if len(t := plain(r.text)) >= LEAST_CHARACTERS]
+        texts = [(r.id, t) for r in block if (t := plain(r.text))]
         if not texts:
             continue
         shared = docs.sparkSession.sparkContext.broadcast(texts)

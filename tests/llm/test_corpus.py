@@ -121,7 +121,7 @@ def test_benchmark_items_are_found_with_edits(texts, spark):
     items = spark.createDataFrame([(1, item), (2, None), (3, "the")], "item_id long, text string")
     docs = texts(f"Before. {item.title()}! After", f"x {item.replace('jumps', 'jump')} y", item[:50], None, "")
     got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in decontamination.find_items(docs, items, ["doc_id"]).collect()}
-    assert got == {0: [(1, 0)], 1: [(1, 1)], 2: [], 3: [], 4: []}
+    assert got == {0: [(1, 0), (3, 0)], 1: [(1, 1), (3, 0)], 2: [(3, 0)], 3: [], 4: []}
 
 
 def test_items_without_their_beginning_are_found_at_the_start_of_a_text(texts, spark):
@@ -132,6 +132,13 @@ def test_items_without_their_beginning_are_found_at_the_start_of_a_text(texts, s
     assert got == {0: [(1, len(item) - 1)], 1: [(4, len(item) - 4)], 2: []}
 
 
+def test_short_items_are_found_as_whole_words(texts, spark):
+    items = spark.createDataFrame([(1, "Who wrote the book?"), (2, "!"), (3, None)], "item_id long, text string")
+    docs = texts("who wrote the book", "So: who wrote the bookshelf? Who wrote the book!", "who wrote the bok", "who wrote the books")
+    got = {r.doc_id: [(x.item_id, x.edits, x.end) for x in r.leaks] for r in decontamination.find_items(docs, items, ["doc_id"]).collect()}
+    assert got == {0: [(1, 0, 18)], 1: [(1, 0, 45)], 2: [], 3: []}
+
+
 def test_shards_hold_every_row_once_without_gaps(texts, out_dir):
     docs = texts(*(f"text {i % 50}" if i % 9 else None for i in range(300)))
     written = sharding.write_shards(docs, "doc_id", "text", f"{out_dir}/shards", shards=7, bucket_bytes=100)
