@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import read_table, stored
@@ -230,8 +230,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIM
     # Members of a large group share the more frequent words at the end of their prefixes.
     few = sets.select(*columns, F.explode(F.slice("prefix", F.greatest(F.lit(1), F.size("prefix") - 1), F.lit(2)))
                       .alias("word"))
-    earliest = F.first(F.struct(*columns)).over(Window.partitionBy("word").orderBy(*place))
-    met = few.withColumn("b", earliest).select(
+    earliest = few.groupBy("word").agg(F.min(F.struct(*columns)).alias("b"))
+    met = few.join(earliest, "word").select(
         F.struct(*columns, F.lit(0).alias("at")).alias("a"), F.struct("b.*", F.lit(0).alias("at")).alias("b"))
     removed = verified(stored(met.where(may_match(similarity)).select("a.doc", "a.line", earlier).distinct(),
                               "line-pairs"), docs, similarity)

@@ -116,6 +116,18 @@ def test_short_lines_and_lines_without_spaces_are_compared(texts):
     assert got == {0: f"All rights reserved.\n\n{chinese}\r\n\r\n\t\none two three four", 1: "\n\r\n\t\nAll rights", 2: "one two three"}
 
 
+def test_lines_of_one_word_meet_in_no_window(texts, monkeypatch):
+    plans, stored = [], lines.stored
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(lines, "stored", noted)
+    assert lines.repeated_lines(texts(LINE, LINE.replace("eleven", "twelve")), "doc_id", "text").count() == 1
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_benchmark_items_are_found_with_edits(texts, spark):
     item = "the quick brown fox jumps over the lazy dog while the cat sleeps in the warm sun"
     items = spark.createDataFrame([(1, item), (2, None), (3, "the")], "item_id long, text string")
