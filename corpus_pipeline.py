@@ -22,9 +22,18 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    others = simhash.near_duplicates(docs, "doc_id").where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id; rows without an id come last."""
+    # Ids may be missing, or shared by different texts. Rows of equal keys are copies.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
+    keys = simhash.near_duplicates(keyed, "_key").groupBy("_key", "component_id").count()
+    first = F.col("_key") == F.col("component_id")
+    # Only keys that lose rows: few, so that the texts need not move to meet them.
+    losing = stored(keys.where(~first | (F.col("count") > 1)).select("_key", first.alias("_first")), "losing-keys")
+    marked = keyed.join(losing, "_key", "left")
+    copies = marked.where("_first").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
+    return marked.where("_first is null").select(docs.columns).union(copies.select("_row.*"))
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

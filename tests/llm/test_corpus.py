@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from ledgerlake.llm import archives, bpe, decontamination, language, licenses, lines, sharding, simhash, topk, toxicity
 
 LINE = "one two three four five six seven eight nine ten eleven"
@@ -222,6 +223,14 @@ def test_toxic_texts_score_higher(spark, texts):
     assert [r.score for r in none.score(texts(None), "text", "doc_id").collect()] == [0.0]
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    other, third = "quite another text with other words in it", "nothing here is like any of the rest at all"
+    rows = [(1, LINE), (1, LINE), (2, LINE), (2, other), (None, LINE), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert sorted(got, key=str) == [(1, LINE), (2, other), (None, third)]
+
+
 @pytest.mark.parametrize("scan", [
     lambda e, s: licenses.find_notices(e, ["doc_id"]), lambda e, s: simhash.near_duplicates(e.drop("fingerprint"), "doc_id"),
     lambda e, s: lines.without_repeated_lines(e, "doc_id"), lambda e, s: language.identify(e, None, ["doc_id"]),
