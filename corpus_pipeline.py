@@ -10,8 +10,10 @@ from ledgerlake.llm.texts import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told; those without a letter go. Without any label, only these go."""
     net = language.train_on(docs.where(~language.held_out("doc_id")), "text", "lang", "doc_id")
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify(docs, net, docs.columns).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

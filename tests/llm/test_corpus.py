@@ -231,6 +231,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     assert sorted(got, key=str) == [(1, LINE), (2, other), (None, third)]
 
 
+def test_texts_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 @pytest.mark.parametrize("scan", [
     lambda e, s: licenses.find_notices(e, ["doc_id"]), lambda e, s: simhash.near_duplicates(e.drop("fingerprint"), "doc_id"),
     lambda e, s: lines.without_repeated_lines(e, "doc_id"), lambda e, s: language.identify(e, None, ["doc_id"]),
