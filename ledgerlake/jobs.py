@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import balances, checks
-from ledgerlake.plans import approx, banking, quality, reports, spending
+from ledgerlake.plans import approx, banking, loyalty, posting, quality, reports, spending, statements
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources.tables import Tables
 
@@ -329,6 +329,26 @@ FROM wire_transfer WHERE transfer_date BETWEEN DATE '2022-01-01' AND DATE '2022-
 CLUSTER_BY_NAME_SQL = "SELECT vendor_id, vendor_name, vendor_email, vendor_phone_number FROM vendor"
 
 
+# Statements, loyalty and posted updates ------------------------------------------------------
+
+def apply_balance_batches(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Post the update feed month by month to the stored accounts; published months are left out."""
+    t = _t(spark, tables_dir)
+    return posting.apply_balance_batches(spark, t.bank_account_type, t.balance_update, store_dir)
+
+
+def monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statements.monthly_statements(_t(spark, tables_dir))
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str, min_months: int = loyalty.MIN_MONTHS) -> DataFrame:
+    return loyalty.recurring_payments(_t(spark, tables_dir), min_months)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.cohort_retention(_t(spark, tables_dir))
+
+
 # Streaming jobs: the landing table is read as a stream to its end --------------------------
 
 def stream_balance_changes(spark: SparkSession, tables_dir: str, as_of: Date = None, out_dir: str | None = None,

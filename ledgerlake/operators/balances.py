@@ -9,6 +9,7 @@ the same history is derived set-wise:
 * :func:`audit_balance_updates` replays every update in ``update_seq`` order
   per account and keeps one row per real change (the trigger's semantics).
 * :func:`set_balances` computes the account snapshot after all updates.
+* :func:`post_updates` applies a batch of updates to accounts that earlier batches have changed.
 * :func:`diff_balances` compares two snapshots (net change only).
 
 Every per-account ordering goes through the skew-safe operators of
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.values import stamp_date
-from ledgerlake.operators.ordering import dense_ids, previous_value, running_sum
+from ledgerlake.operators.ordering import dense_ids, largest_before, previous_value, running_sum
 
 HISTORY_COLUMNS = ["balance_history_id", "bank_account_id", "old_balance", "new_balance", "change_date"]
 HISTORY_SCHEMA = ("balance_history_id long, bank_account_id long, old_balance decimal(18,2), "
@@ -89,6 +90,37 @@ def audit_balance_updates(accounts: DataFrame, updates: DataFrame, as_of: dt.dat
             .select(*HISTORY_COLUMNS))
 
 
+def post_updates(accounts: DataFrame, updates: DataFrame, batch: str, by_arrival: bool = False,
+                 as_of: dt.date | str | None = None, width: int | None = None) -> DataFrame:
+    """All ``updates`` with their ``outcome`` and ``old_balance``, applied to ``accounts`` as earlier batches left them.
+
+    Batches apply in the order of column ``batch``, all in one pass.
+    ``accounts`` has ``balance_amount`` and ``last_update_seq``, that of the last applied update (null if none). In a
+    batch, an account's updates are taken by ``update_seq``, or as they were received. One is ``ignored`` if its account is
+    unknown or its balance null, and ``stale`` unless its ``update_seq`` exceeds that of the last one applied; else
+    it sets the balance, and its outcome is ``changed`` or ``unchanged``. ``width`` is how much of the order, as
+    update numbers or microseconds, one window spans.
+    """
+    received, money = F.unix_micros("received_at"), "decimal(18,2)"
+    # The last applied update has the largest number so far; of copies it is the first, so later is smaller here.
+    seen = lambda seq, at, balance: F.struct(seq.alias("seq"), (-at).alias("at"), (-balance).cast(money).alias("balance"))
+    rows = updates.withColumn("_seen", F.when(F.col("new_balance").isNotNull(),
+                                              seen(F.col("update_seq"), received, F.col("new_balance"))))
+    known = accounts.select("bank_account_id", seen(F.coalesce("last_update_seq", F.lit(-1 << 63)), F.lit(0).cast("long"),
+                                                    F.col("balance_amount")).alias("_seen"))
+    first, width = ("received_at", width or 3_600_000_000) if by_arrival else ("update_seq", width or 1 << 20)
+    order = [batch, first, "update_seq", "received_at", "new_balance", "change_date"]
+    place = received if by_arrival else F.col("update_seq")
+    bucket = F.struct(batch, F.floor(place / F.lit(width)).alias("part"))
+    placed = largest_before(rows, ["bank_account_id"], order, "_seen", "_last", bucket, known)
+    old, new = (-F.col("_last.balance")).cast(money), F.col("new_balance")
+    outcome = (F.when(F.col("_last").isNull() | new.isNull(), "ignored")
+               .when(F.col("update_seq") <= F.col("_last.seq"), "stale")
+               .when(changed(old, new), "changed").otherwise("unchanged"))
+    return placed.select(batch, "update_seq", "bank_account_id", old.alias("old_balance"), "new_balance",
+                         F.coalesce("change_date", stamp_date(as_of)).alias("change_date"), outcome.alias("outcome"))
+
+
 def latest_balances(updates: DataFrame, where: Column | None = None) -> DataFrame:
     """Per account, ``new_balance`` and ``update_seq`` of its highest-sequence update.
 

@@ -11,6 +11,7 @@ operators here avoid that:
 * :func:`previous_value` is ``lag`` over a per-key sequence, computed inside
   buckets of bounded sequence width, with a second, much smaller window that
   carries the last value of one bucket into the next.
+* :func:`largest_before` is a running maximum, in buckets and across them in the same way.
 * :func:`top_k` keeps the first ``k`` rows per group; Spark inserts a partial
   group limit before the shuffle, so a hot group ships at most ``k`` rows per
   input partition.
@@ -167,6 +168,28 @@ def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
             .drop("_local", "_prefix", *bnames))
 
 
+def largest_before(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], value: str, out_col: str,
+                   bucket: Column, initial: DataFrame) -> DataFrame:
+    """Add ``out_col``, the largest ``value`` among the rows before each one in ``order`` within ``key``.
+
+    ``initial`` has one row per key, with a ``value`` that comes before all others; ``out_col`` is null for rows
+    whose key it lacks, and for no others. Null values never count. ``bucket`` must coarsen ``order``: every window
+    spans one bucket, and bucket maxima are carried on by a window over one row per bucket.
+    """
+    keys = list(key)
+    bucketed = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local", F.max(value).over(before))
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (bucketed.groupBy(*keys, "_bucket").agg(F.max(value).alias("_most"))
+               .select(*keys, "_bucket", F.max("_most").over(across).alias("_carried"))
+               .join(initial.select(*keys, F.col(value).alias("_initial")), keys)
+               .select(*keys, "_bucket", F.greatest("_carried", "_initial").alias("_carried")))
+    return (local.join(carried, [*keys, "_bucket"], "left")
+            .withColumn(out_col, F.when(F.col("_carried").isNotNull(), F.greatest("_local", "_carried")))
+            .drop("_bucket", "_local", "_carried"))
+
+
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], k: int,
           rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (a total order), ranked 1..k.

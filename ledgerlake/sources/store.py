@@ -8,8 +8,9 @@ attempt, the rows written and the last id drawn from every sequence.
 
 Readers see only attempts named in the load log, so a batch that failed half
 way is invisible, and its retry writes a fresh attempt instead of deleting
-anything. A batch already in the log is not run again. This assumes one
-writer per store at a time.
+anything. A batch already in the log is not run again. A batch may replace a
+table instead of adding to it; readers then start from that batch. This assumes
+one writer per store at a time.
 
 A full refresh is written to a new folder below the root, with a log of its
 own, and becomes the store's content when its name is appended to
@@ -33,6 +34,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_written", T.LongType()),
     T.StructField("last_ids", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("number", T.LongType()),
+    T.StructField("replaces", T.BooleanType()),
 ])
 
 REFRESH_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
@@ -83,11 +86,12 @@ class Store:
         rows = self.log().where(F.col("batch_id") == batch_id)
         return rows if rows.limit(1).count() else None
 
-    def _attempts(self, table: str) -> list[str]:
+    def attempts(self, table: str) -> list[str]:
+        """The recorded attempts that make up a table, since the last one that replaced it."""
         # One row per recorded batch and table: small, bounded by the number of batches.
-        rows = (self.log().where((F.col("table_name") == table) & (F.col("rows_written") > 0))
-                .select("attempt").distinct().collect())
-        return sorted(r.attempt for r in rows)
+        rows = self.log().where(F.col("table_name") == table).select("attempt", "rows_written", "number", "replaces").collect()
+        first = max((r.number for r in rows if r.replaces), default=None)
+        return sorted({r.attempt for r in rows if r.rows_written > 0 and (first is None or (r.number or 0) >= first)})
 
     def last_ids(self) -> dict[str, int]:
         """The last id drawn from every sequence over all recorded batches (0 for unused ones)."""
@@ -100,7 +104,7 @@ class Store:
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The rows of ``name`` from recorded batches, typed by its declared (or the given) schema."""
         schema = schema or SCHEMAS[name]
-        attempts = self._attempts(name)
+        attempts = self.attempts(name)
         if not attempts:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
@@ -108,6 +112,11 @@ class Store:
         return (self.spark.read.schema(full).parquet(f"{self.root}/{name}")
                 .where(F.col("attempt").isin(attempts)).select(*schema.names))
 
+    def batch(self, name: str, batch_id: str, schema: T.StructType) -> DataFrame:
+        """What one recorded batch wrote to ``name``."""
+        own = self.log().where((F.col("batch_id") == batch_id) & (F.col("table_name") == name)).first()
+        return self.attempt_rows(name, own.attempt if own else "", schema)
+
     def results(self, load: str, batch_id: str) -> DataFrame:
         """The per-request results (accepted and rejected) a recorded batch wrote for one load."""
         attempts = [r.attempt for r in self.log().where(F.col("batch_id") == batch_id)
@@ -129,6 +138,10 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.root, name, f"attempt={attempt}"))
 
+    def write_attempts(self, name: str, rows: DataFrame) -> None:
+        """Write the rows of several new attempts, which the column ``attempt`` names, each to its own folder."""
+        rows.hint("rebalance", "attempt").write.mode("append").partitionBy("attempt").parquet(f"{self.root}/{name}")
+
     def attempt_rows(self, name: str, attempt: str, schema: T.StructType) -> DataFrame:
         """What one attempt wrote to ``name`` (recorded or not), read back."""
         path = os.path.join(self.root, name, f"attempt={attempt}")
@@ -136,8 +149,26 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def record(self, batch_id: str, attempt: str, counts: dict[str, int], last_ids: dict[str, int]) -> None:
-        """Publish the attempt: append its log rows, as a single small file, after all tables are written."""
-        rows = [(batch_id, attempt, table, int(n), dict(last_ids)) for table, n in counts.items()]
+    def unpublished(self, name: str, run: str, schema: T.StructType) -> DataFrame:
+        """What the attempts whose names end in ``run`` wrote to ``name``, with ``attempt``."""
+        if not _exists(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schema).withColumn("attempt", F.lit(""))
+        full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
+        return self.spark.read.schema(full).parquet(f"{self.root}/{name}").where(F.col("attempt").endswith(f".{run}"))
+
+    def record(self, batch_id: str, attempt: str, counts: dict[str, int], last_ids: dict[str, int],
+               replaces: set[str] = frozenset()) -> None:
+        """Publish the attempt: append its log rows, as a single small file, after all tables are written.
+
+        Its rows take the place of all earlier ones in the tables that ``replaces`` names.
+        """
+        self.record_all([(batch_id, attempt, counts)], last_ids, replaces)
+
+    def record_all(self, batches: list[tuple[str, str, dict[str, int]]], last_ids: dict[str, int] | None = None,
+                   replaces: set[str] = frozenset()) -> None:
+        """Publish several batches, as (batch id, attempt, rows written per table), in this order and all at once."""
+        number = self.log().agg(F.max("number")).first()[0] or 0
+        rows = [(batch_id, attempt, table, int(n), dict(last_ids or {}), number + i, table in replaces)
+                for i, (batch_id, attempt, counts) in enumerate(batches, 1) for table, n in counts.items()]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append")
          .parquet(f"{self.root}/load_log"))

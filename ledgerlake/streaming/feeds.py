@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.text import exceeds_length, name_key
 from ledgerlake.functions.values import digits_exceed, money_exceeds
+from ledgerlake.plans import posting
 from ledgerlake.sources import schema as S
 from ledgerlake.sources.store import Store
-from ledgerlake.streaming.changes import capture_changes, ordered_first_copies
 from ledgerlake.streaming.tables import KeyedTable, read_stream, run_available
 
 Date = dt.date | str | None
@@ -37,45 +37,89 @@ def _partitions(spark: SparkSession) -> int:
 
 def balance_changes(spark: SparkSession, source: str, accounts: DataFrame, out: str, as_of: Date = None,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """History rows for applied changes and ``stale`` rejects, as a file sink split by ``status``.
+    """History rows for applied changes and ``stale`` rejects, told apart by ``status``.
 
-    ``balance_history_id`` is the update's ``update_seq``: an update emits at
-    most one row, so the id is unique and the same after any restart.
+    Each micro-batch is posted like any other batch of updates, in order of arrival: balances and history are
+    published together, and a repeated one is left out.
     """
-    captured = capture_changes(read_stream(spark, source, "balance_update", files_per_trigger), accounts, as_of)
-    rows = captured.withColumn("status", F.when(F.col("reason").isNull(), F.lit("history")).otherwise("rejected"))
-    run_available(rows.writeStream.format("parquet").partitionBy("status").option("path", f"{out}/changes"),
-                  f"{out}/_checkpoint")
+    store = Store(spark, f"{out}/changes")
+    run_available(read_stream(spark, source, "balance_update", files_per_trigger).writeStream.foreachBatch(
+        lambda batch, epoch: _post(store, accounts, batch, epoch, as_of)), f"{out}/_checkpoint")
     return changes_written(spark, out)
 
 
+def _post(store: Store, accounts: DataFrame, batch: DataFrame, epoch: int, as_of: Date) -> str:
+    name = f"{epoch:012d}"
+    posting.post_batches(store, accounts, batch.withColumn("batch", F.lit(name)), "batch", by_arrival=True, as_of=as_of)
+    return name
+
+
 def changes_written(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/changes")
+    """Changes (``status`` history) and rejects (rejected, with a ``reason``)."""
+    posted = Store(spark, f"{out}/changes").table("balance_posting", posting.POSTING)
+    stale = F.col("outcome") == "stale"
+    return (posted.where(stale | (F.col("outcome") == "changed"))
+            .withColumn("reason", F.when(stale, "stale"))
+            .withColumn("status", F.when(stale, "rejected").otherwise("history")).drop("outcome"))
 
 
 def history_written(spark: SparkSession, out: str) -> DataFrame:
-    return (changes_written(spark, out).where(F.col("status") == "history")
-            .select("update_seq", F.col("update_seq").alias("balance_history_id"), "bank_account_id",
-                    "old_balance", "new_balance", "change_date"))
+    """One row per change. An update makes at most one, so its number is the row's id, the same after any restart."""
+    return posting.history(Store(spark, f"{out}/changes")).select(
+        "update_seq", F.col("update_seq").alias("balance_history_id"), "bank_account_id", "old_balance", "new_balance",
+        "change_date")
+
+
+ALERTS = T.StructType([
+    T.StructField("update_seq", T.LongType()), T.StructField("bank_account_id", T.LongType()),
+    T.StructField("old_balance", T.DecimalType(18, 2)), T.StructField("new_balance", T.DecimalType(18, 2)),
+    T.StructField("delta", T.DecimalType(19, 2)), T.StructField("direction", T.StringType()),
+])
 
 
 def balance_alerts(spark: SparkSession, source: str, accounts: DataFrame, out: str, threshold: str = "10000.00",
                    as_of: Date = None, files_per_trigger: int | None = None) -> DataFrame:
     """Applied changes whose size reaches ``threshold``, appended to an alert table."""
-    captured = capture_changes(read_stream(spark, source, "balance_update", files_per_trigger), accounts, as_of)
+    store, alerts = Store(spark, f"{out}/changes"), Store(spark, f"{out}/alerts")
     delta = F.col("new_balance") - F.col("old_balance")
-    alerts = (captured.where(F.col("reason").isNull() & (F.abs(delta) >= F.lit(threshold).cast("decimal(18,2)")))
-              .select("update_seq", "bank_account_id", "old_balance", "new_balance", delta.alias("delta"),
-                      F.when(delta > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction")))
-    run_available(alerts.writeStream.format("parquet").option("path", f"{out}/alerts"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/alerts")
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        name = _post(store, accounts, batch, epoch, as_of)
+        if alerts.recorded(name) is None:
+            large = store.batch("balance_posting", name, posting.POSTING).where(
+                (F.col("outcome") == "changed") & (F.abs(delta) >= F.lit(threshold).cast("decimal(18,2)")))
+            attempt = alerts.new_attempt(name)
+            alerts.write_rows("alerts", attempt, large.select(
+                *ALERTS.names[:4], delta.alias("delta"), F.when(delta > 0, "up").otherwise("down").alias("direction")))
+            alerts.record(name, attempt, {"alerts": 1}, {})
+
+    stream = read_stream(spark, source, "balance_update", files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
+    return alerts.table("alerts", ALERTS)
+
+
+#: Of an update's copies, the first in this order counts; nulls come first.
+COPY_ORDER = ["received_at", "bank_account_id", "new_balance", "change_date"]
+
+
+def append_first_copies(seen: Store, batch: DataFrame, epoch: int, partition_by: list[str] | None = None) -> None:
+    """Append to table ``updates`` the first copy of each update that no earlier micro-batch had."""
+    if seen.recorded(f"e{epoch}") is not None:
+        return
+    schema, attempt = S.SCHEMAS["balance_update"], seen.new_attempt(f"e{epoch}")
+    first = batch.groupBy("update_seq").agg(F.min(F.struct(*COPY_ORDER)).alias("first")).select("update_seq", "first.*")
+    new = first.join(seen.table("updates", schema).select("update_seq"), "update_seq", "left_anti")
+    seen.write_rows("updates", attempt, new.select(*schema.names), partition_by)
+    seen.record(f"e{epoch}", attempt, {"updates": 1}, {})
 
 
 def dedupe_updates(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
     """Every update once: the first received copy of each update_seq, appended to a table."""
-    first = ordered_first_copies(read_stream(spark, source, "balance_update", files_per_trigger))
-    run_available(first.writeStream.format("parquet").option("path", f"{out}/updates"), f"{out}/_checkpoint")
-    return spark.read.schema(S.SCHEMAS["balance_update"]).parquet(f"{out}/updates")
+    seen = Store(spark, f"{out}/updates")
+    stream = read_stream(spark, source, "balance_update", files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(lambda batch, epoch: append_first_copies(seen, batch, epoch)),
+                  f"{out}/_checkpoint")
+    return seen.table("updates", S.SCHEMAS["balance_update"])
 
 
 DAILY_COUNTS = T.StructType([
@@ -95,14 +139,11 @@ def daily_update_counts(spark: SparkSession, source: str, out: str, files_per_tr
     counts = KeyedTable(spark, f"{out}/counts", ["change_date"], DAILY_COUNTS)
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        append_first_copies(seen, batch, epoch, partition_by=["change_date"])
         dated = batch.where(F.col("change_date").isNotNull())
         days = [r.change_date for r in dated.select("change_date").distinct().collect()]
         if not days:
             return
-        if not seen.recorded(f"e{epoch}"):
-            attempt = seen.new_attempt(f"e{epoch}")
-            seen.write_rows("updates", attempt, dated, partition_by=["change_date"])
-            seen.record(f"e{epoch}", attempt, {"updates": 1}, {})
         rows = seen.table("updates", S.SCHEMAS["balance_update"]).where(F.col("change_date").isin(days))
         # Microseconds since 1970 in UTC on both sides, so the session's time zone doesn't matter.
         late = F.unix_micros("received_at") > (F.unix_date("change_date").cast("long") + 2) * 86_400_000_000
@@ -111,8 +152,8 @@ def daily_update_counts(spark: SparkSession, source: str, out: str, files_per_tr
             F.sum(late.cast("long")).alias("late_updates"))
         counts.upsert(epoch, recount)
 
-    first = ordered_first_copies(read_stream(spark, source, "balance_update", files_per_trigger))
-    run_available(first.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
+    stream = read_stream(spark, source, "balance_update", files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
     return counts.read()
 
 

@@ -14,7 +14,7 @@ from ledgerlake.sources.tables import Tables
 
 def made_up_tables(spark, **rows):
     """Tables whose landing data are the given row tuples (every other table empty)."""
-    frames = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in LANDING_TABLES}
+    frames = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in [*LANDING_TABLES, "account_owner"]}
     return Tables(spark, "/nonexistent", frames)
 
 
