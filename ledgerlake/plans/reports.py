@@ -85,8 +85,11 @@ JOIN history h ON h.bank_account_id = a.bank_account_id
 def max_balance_change(t: Tables, day: dt.date | str = DEFAULT_CHANGE_DAY,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """The largest signed change recorded on ``day``; one row, NULL if none."""
-    h = changes(t, as_of).where(F.col("change_date") == F.lit(day).cast("date"))
-    return h.agg(F.max(F.col("new_balance") - F.col("old_balance")).alias("difference_new_old_highest"))
+    return largest_change(changes(t, as_of), day)
+
+
+def largest_change(history: DataFrame, day: dt.date | str = DEFAULT_CHANGE_DAY) -> DataFrame:
+    return history.where(F.col("change_date") == F.lit(day).cast("date")).agg(F.max(F.col("new_balance") - F.col("old_balance")).alias("difference_new_old_highest"))
 
 
 MAX_BALANCE_CHANGE_SQL = f"""
