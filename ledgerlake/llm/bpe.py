@@ -23,14 +23,18 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm.texts import read_table, scan_texts
+from ledgerlake.llm.texts import kept, read_table, scan_texts
 
 #: Splits text before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a task remembers; beyond that it starts to remember anew.
-REMEMBERED = 200_000
+#: Encoded words that a worker remembers; beyond that it starts to remember anew. It keeps those used since then.
+REMEMBERED = 300_000
+#: Pairs of tokens whose validity a worker remembers.
+REMEMBERED_PAIRS = 600_000
 #: Stands before the first token.
 START = -1
+#: Parts pieces of text that are encoded together; bytes are held as characters below it.
+BREAK = "\u0100"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +48,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.never = max(self.tokens) + 1
         self._edges: dict[int, tuple | None] = {}
@@ -99,11 +104,21 @@ class Vocabulary:
                 j += 1
 
     def is_valid(self, left: int, right: int) -> bool:
-        if len(self.valid) > 4 * REMEMBERED:
+        if len(self.valid) > REMEMBERED_PAIRS:
             self.valid.clear()
         found = self.valid[left, right] = left == START or self.check(left, right)
         return found
 
+    def fill(self, data: str, last: list, first: int, stop: int) -> None:
+        """Set the missing entries of ``last``, the last token of each prefix, from ``first`` up to ``stop``."""
+        valid, is_valid = self.valid.get, self.is_valid
+        for at, (token, size) in self.matches.iter(data, max(0, first - self.longest), stop):
+            if last[at + 1] is None:
+                pair = last[at + 1 - size], token
+                ok = valid(pair)
+                if ok or ok is None and is_valid(*pair):
+                    last[at + 1] = token
+
 
 class PrefixTable:
     """The last token of every prefix of some bytes, kept up to date under appends and edits."""
@@ -114,15 +129,8 @@ class PrefixTable:
 
     def _fill(self, first: int, stop: int) -> None:
         """Find the last token of each prefix that ends after ``first`` and not after ``stop``."""
-        v, last = self.vocabulary, self.last
-        valid, end = v.valid.get, first
-        for at, (token, size) in v.matches.iter(self.data, max(0, first - v.longest), stop):
-            if at == end and at + 1 >= size:
-                before = last[at + 1 - size]
-                ok = valid((before, token))
-                if v.is_valid(before, token) if ok is None else ok:
-                    last.append(token)
-                    end += 1
+        self.last += [None] * (stop - first)
+        self.vocabulary.fill(self.data, self.last, first, stop)
 
     def append(self, more: bytes) -> None:
         first = len(self.data)
@@ -166,19 +174,39 @@ class Encoder:
         self._has_runs = regex.compile(r"\s (?!\S)").search
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-
-    def _ids(self, words: str) -> bytes:
-        return b"".join([self._pieces.get(piece) or self._piece(piece) for piece in self._split(words)])
-
-    def _piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        rank = self.vocabulary.ranks.get(data)
-        ids = [rank] if rank is not None else PrefixTable(self.vocabulary, data).tokens()
-        if len(self._pieces) > REMEMBERED:
-            self._pieces.clear()
-        found = self._pieces[piece] = array("I", ids).tobytes()
-        return found
+
+    def _forgotten(self, words: set[str]) -> list[str]:
+        """Those of the words whose ids aren't known; ids that were known longer ago are kept anew."""
+        known, older, out = self._known, self._older.get, []
+        for word in words.difference(known):
+            if ids := older(word):
+                known[word] = ids
+            else:
+                out.append(word)
+        return out
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces, all in one table: after a break, which no token holds, prefixes start anew."""
+        rank_of, known, whole = self.vocabulary.ranks.get, self._known, []
+        for piece in pieces:
+            data = piece.encode()
+            if (rank := rank_of(data)) is None:
+                whole.append((piece, data.decode("latin-1")))
+            else:
+                known[piece] = array("I", (rank,)).tobytes()
+        data, last, end, sizes = BREAK.join([d for _, d in whole]), [START], 0, self.vocabulary.sizes
+        for _, d in whole:
+            last += [None] * len(d)
+            last.append(START)
+        self.vocabulary.fill(data, last, 0, len(data))
+        for piece, d in whole:
+            start, at, ids = end, end + len(d), []
+            end = at + 1
+            while at > start:
+                ids.append(last[at])
+                at -= sizes[last[at]]
+            ids.reverse()
+            known[piece] = array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text. A single space after a non-space always starts a new piece, so words repeat."""
@@ -191,19 +219,19 @@ class Encoder:
             words = [first, *(" " + w for w in rest)]
         if len(self._known) > REMEMBERED:
             self._known, self._older = {}, self._known
-        known, older = self._known, self._older.get
-        for word in set(words).difference(known):
-            known[word] = older(word) or self._ids(word)
+        known, cuts = self._known, {}
+        for word in self._forgotten(set(words)):  # letters are one piece, with a space before them or not
+            cuts[word] = (word,) if word.isascii() and word.removeprefix(" ").isalpha() else self._split(word)
+        self._learn(self._forgotten({piece for cut in cuts.values() for piece in cut}))
+        for word, cut in cuts.items():
+            if len(cut) != 1:  # none, if the text starts with a space
+                known[word] = b"".join([known[piece] for piece in cut])
         return b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-#: The encoder of this Python worker, which keeps what it remembers from one task to the next.
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], fields: str, summarise,
                  text: str = "text") -> DataFrame:
     """``keep`` and the columns ``fields`` that ``summarise(ids, decoded)`` gives for each text.
@@ -213,10 +241,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], fiel
     shared, key = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def start():
-        if key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[key] = Encoder(shared.value)
-        encoder = _ENCODERS[key]
+        encoder = kept(key, lambda: Encoder(shared.value))
 
         def scan(texts):
             rows = []
@@ -226,7 +251,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], fiel
             return list(zip(*rows)) or [[] for _ in fields.split(",")]
         return scan
 
-    return scan_texts(docs, text, keep, fields, start)
+    return scan_texts(docs, text, keep, fields, start, key=key)
 
 
 def _digests(ids: bytes, decoded: bytes) -> tuple:

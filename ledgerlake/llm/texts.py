@@ -49,13 +49,26 @@ def row_blocks(df: DataFrame, most: int, weight: Callable = lambda row: 1) -> It
         yield block
 
 
+#: What a scan keeps in its Python worker from one task to the next, by the scan's key; one scan's only.
+_KEPT: dict[str, object] = {}
+
+
+def kept(key: str | None, build: Callable[[], object] | None = None) -> object:
+    """The object that this worker keeps for the scan ``key``, built if need be; those of other scans go."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        if build:
+            _KEPT[key] = build()
+    return _KEPT.get(key)
+
+
 def scan_texts(docs: DataFrame, text: str, keep: list[str], fields: str,
-               start: Callable[[], Callable[..., list[list]]], beside: str | None = None) -> DataFrame:
+               start: Callable[[], Callable[..., list[list]]], beside: str | None = None, key: str | None = None) -> DataFrame:
     """Run a text scan over all rows: the columns ``keep`` and those that the scan returns.
 
     ``start`` runs once per task and returns the scan. The scan gets whole texts as UTF-8 bytes (None for
     null), with the values of the kept column ``beside`` if one is named, and returns one list for each column
-    that the DDL string ``fields`` names.
+    that the DDL string ``fields`` names. A scan that uses ``kept`` gives its ``key``.
     """
     added = T.StructType.fromDDL(fields)
     source = docs.select(*keep, F.col(text).cast("binary").alias("_text"))
@@ -63,6 +76,7 @@ def scan_texts(docs: DataFrame, text: str, keep: list[str], fields: str,
     types = [f.type for f in to_arrow_schema(added)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept(key)
         scan = start()
         for batch in batches:
             for part in _groups(batch):
