@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import read_table, scan_texts, stored
@@ -40,12 +40,12 @@ COVERED = 9
 SHARE = 1 << 20
 #: About so many sets of a large family are in each of its shares.
 LANDMARKS = 16
+#: Up to so many sets (some 50 MB) go to the texts that hold them; of more, the texts are shuffled to them.
+BROADCAST_SETS = 1_000_000
 #: Bits of the bitmap that sets are first compared by.
 BITMAP = 2048
 #: Bytes of text that are hashed at a time; a longer text is hashed alone.
 BLOCK_BYTES = 1 << 20
-#: Sets whose signatures a task remembers to have given.
-REMEMBERED = 1_000_000
 #: An odd number and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -147,12 +147,13 @@ class Signatures:
 
 
 def described(docs: DataFrame, keep: list[str], text: str, words: int, percent: int) -> DataFrame:
-    """``keep``, ``n_shingles``, ``set`` (its hash, null if it is empty) and ``signatures``.
+    """``keep``, ``n_shingles``, ``set`` (its hash, null if it is empty), ``signatures`` and ``met``.
 
-    A task gives the signatures of equal sets once.
+    Of the sets in one group of texts that share a signature, the first gives it, and the others have met the first.
+    So a signature is given once a group, however many sets have it.
     """
     def start():
-        enumerate_parts, given = Signatures(percent), set()
+        enumerate_parts = Signatures(percent)
 
         def scan(texts):
             sizes, sets, signatures = [], [], []
@@ -160,18 +161,20 @@ def described(docs: DataFrame, keep: list[str], text: str, words: int, percent:
                 hashes, counts = shingle_sets(part, words)
                 ends = np.cumsum(counts)
                 sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(mixed(hashes ^ np.uint64(BASE)))))
-                known = mixed(sums[ends] - sums[ends - counts] + counts.astype("u8")).view("i8").tolist()
-                for s, n, found in zip(known, counts.tolist(), enumerate_parts(hashes, counts)):
-                    signatures.append(np.concatenate(found).view("i8") if found and s not in given else [])
-                    sets.append(s if n else None)
-                    given.add(s)
+                sets.append(mixed(sums[ends] - sums[ends - counts] + counts.astype("u8")).view("i8"))
+                signatures += [np.concatenate(x) if x else np.empty(0, "u8") for x in enumerate_parts(hashes, counts)]
                 sizes += counts.tolist()
-                if len(given) > REMEMBERED:
-                    given.clear()
-            return [sizes, sets, signatures]
+            sets, given = np.concatenate(sets), np.concatenate(signatures).view("i8")
+            owner = np.repeat(np.arange(len(sets)), [len(x) for x in signatures])
+            _, first, same = np.unique(given, return_index=True, return_inverse=True)
+            new, before = first[same] == np.arange(len(given)), owner[first[same]]
+            part = lambda values, owners: np.split(values, np.searchsorted(owners, np.arange(1, len(sets))))
+            pairs = np.unique(np.stack((owner, before), 1)[sets[owner] != sets[before]], axis=0)
+            return [sizes, [s if n else None for s, n in zip(sets.tolist(), sizes)], part(given[new], owner[new]),
+                    part(sets[pairs[:, 1]], pairs[:, 0])]
         return scan
 
-    return scan_texts(docs, text, keep, "n_shingles long, set long, signatures array<long>", start)
+    return scan_texts(docs, text, keep, "n_shingles long, set long, signatures array<long>, met array<long>", start)
 
 
 def blocks(texts: list[bytes]):
@@ -186,9 +189,10 @@ def blocks(texts: list[bytes]):
 def families(rows: DataFrame) -> DataFrame:
     """(set, family): sets that share signatures, directly or through others."""
     signatures = rows.select("set", F.explode("signatures").alias("signature"))
-    shared = (signatures.groupBy("signature").agg(F.min("set").alias("first"), F.max("set").alias("last"))
-              .where("first < last").select("signature", "first"))
-    links = signatures.join(shared, "signature").where("set != first").select("set", "first").distinct()
+    # At most one row for each group of texts.
+    first = F.min("set").over(Window.partitionBy("signature"))
+    links = signatures.select("set", first.alias("first")).where("set != first")
+    links = links.union(rows.select("set", F.explode("met"))).distinct()
     return linked_components(links, "set", "first").toDF("set", "family")
 
 
@@ -197,6 +201,7 @@ def members(docs: DataFrame, text: str, rows: DataFrame, family: DataFrame, word
     # The texts are found by their hashes, as ids may be missing or shared.
     wanted = stored(rows.join(family, "set").groupBy("set").agg(F.min("family").alias("family"), F.min("text_hash").alias("text_hash")),
                     "family-texts")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_SETS else wanted
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")).join(wanted, "text_hash")
 
     def start():
