@@ -5,7 +5,7 @@ Documents and items are reduced to lower-case words with single spaces. An item
 within the budget holds at least one piece unchanged. One automaton finds the exact hits of all pieces in a
 whole text; around each, Myers' bit-parallel algorithm gives the item's smallest edit distance.
 
-Items of fewer than ``LEAST_CHARACTERS`` characters after this reduction count only as whole words without edits.
+Items that are too short for an edit after this reduction count only as whole words.
 Items without a word (null ones too) take no part; repeated items are each reported. A null or empty document holds no item. Lengths
 and edits are counted in UTF-8 bytes.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import WORD_BYTES, read_table, row_blocks, scan_texts
 
-CHARACTERS_PER_EDIT, LEAST_CHARACTERS = 20, 32
+CHARACTERS_PER_EDIT = 20
 #: Bytes of items that one automaton holds; more items are looked for in further passes.
 BLOCK_BYTES = 4 << 20
 
@@ -31,7 +31,7 @@ def plain(text: bytes | None) -> str:
 class Item:
     def __init__(self, item_id, text: str):
         self.item_id, self.text = item_id, text
-        self.edits = len(text) // CHARACTERS_PER_EDIT if len(text) >= LEAST_CHARACTERS else 0
+        self.edits = len(text) // CHARACTERS_PER_EDIT
         self.places: dict[str, int] = {}
         for i, c in enumerate(text):
             self.places[c] = self.places.get(c, 0) | 1 << i

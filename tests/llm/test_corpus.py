@@ -152,6 +152,13 @@ def test_short_items_are_found_as_whole_words(texts, spark):
     assert got == {0: [(1, 0, 18)], 1: [(1, 0, 45)], 2: [], 3: []}
 
 
+def test_items_with_room_for_one_edit_are_found_with_it(texts, spark):
+    items = spark.createDataFrame([(1, "name the largest ocean"), (2, "name the deep sea")], "item_id long, text string")
+    docs = texts("so: name the largst ocean", "name the lrgst ocean", "name the deep se", "Name the largest ocean!")
+    got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in decontamination.find_items(docs, items, ["doc_id"]).collect()}
+    assert got == {0: [(1, 1)], 1: [], 2: [], 3: [(1, 0)]}
+
+
 def test_shards_hold_every_row_once_without_gaps(texts, out_dir):
     docs = texts(*(f"text {i % 50}" if i % 9 else None for i in range(300)))
     written = sharding.write_shards(docs, "doc_id", "text", f"{out_dir}/shards", shards=7, bucket_bytes=100)
