@@ -29,8 +29,8 @@ FOLDS = 5
 LABELLED = 20_000
 #: Letters of a word that make its stem.
 STEM = 8
-#: Stems in the lexicon at most, those of the strongest log-odds; each is in at least ``STEM_TEXTS`` texts.
-LEXICON, STEM_TEXTS = 20_000, 3
+#: A stem of the lexicon is in at least so many texts.
+STEM_TEXTS = 3
 #: Log-odds from which a stem counts as a hit, and how many words from a second-person word are close.
 HIT, CLOSE = 2.5, 5
 #: Second-person words in the languages of the corpus, lower-case.
@@ -62,10 +62,18 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, fold: str) -> dict
     n0, n1 = (sum(totals[y::2]) for y in (0, 1))
     odds = lambda toxic, clean, of1, of0: log((toxic + 0.5) / (of1 + 1)) - log((clean + 0.5) / (of0 + 1))
     toxic, clean = (sum((F.col(f"n{f}_{y}") for f in range(FOLDS)), F.lit(0)) for y in (1, 0))
-    strength = F.abs(F.log((toxic + 0.5) / (n1 + 1)) - F.log((clean + 0.5) / (n0 + 1)))
+
+    def without(f: int | None) -> Column:
+        """The log-odds of a stem without the texts of part f."""
+        texts = [(clean, n0), (toxic, n1)] if f is None else [
+            (all_texts - F.col(f"n{f}_{y}"), n - totals[2 * f + y]) for y, (all_texts, n) in enumerate([(clean, n0), (toxic, n1)])]
+        return F.log((texts[1][0] + 0.5) / (texts[1][1] + 1)) - F.log((texts[0][0] + 0.5) / (texts[0][1] + 1))
+
+    # Only stems that can be a hit; the labelled texts, of which there is a bounded sample, hold no more than so many.
+    can_hit = F.greatest(*(without(f) for f in [*range(FOLDS), None])) >= HIT
     stems = (scan_texts(labelled, text, [label, fold], "stems array<string>", start)
              .select(label, fold, F.explode("stems").alias("stem")).groupBy("stem").agg(*counted)
-             .where(toxic + clean >= STEM_TEXTS).orderBy(strength.desc(), "stem").limit(LEXICON).collect())
+             .where((toxic + clean >= STEM_TEXTS) & can_hit).collect())
     lexicon = {}
     for row in stems:
         own, weights = row[1:], []
@@ -91,7 +99,7 @@ def features_of(text: bytes, weights: dict[str, float]) -> list[float]:
 
 def text_features(docs: DataFrame, text: str, keep: list[str], lexicon: dict, part: str | None = None) -> DataFrame:
     """``keep`` and the features; a row's weights are those learned without its part, if ``part`` names one."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most LEXICON stems
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # stems of a bounded sample
 
     def start():
         tables = [{s: w[f] for s, w in shared.value.items() if w[f] >= HIT} for f in range(FOLDS + 1)]
