@@ -23,7 +23,7 @@ from ledgerlake.functions.text import exceeds_length, name_key
 from ledgerlake.functions.values import digits_exceed, money_exceeds
 from ledgerlake.plans import posting
 from ledgerlake.sources import schema as S
-from ledgerlake.sources.store import Store
+from ledgerlake.sources.store import Store, _exists
 from ledgerlake.streaming.tables import KeyedTable, read_stream, run_available
 
 Date = dt.date | str | None
@@ -301,4 +301,6 @@ def purchase_ingest(spark: SparkSession, source: str, transactions: DataFrame, v
             .withColumn("status", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantine"))))
     run_available(rows.writeStream.format("parquet").partitionBy("status").option("path", f"{out}/purchases"),
                   f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/purchases").where(F.col("status") == "valid").select(*cols)
+    if not _exists(spark, f"{out}/purchases"):  # nothing has arrived yet
+        return spark.createDataFrame([], S.SCHEMAS["purchase"])
+    return spark.read.schema(rows.schema).parquet(f"{out}/purchases").where(F.col("status") == "valid").select(*cols)
