@@ -11,18 +11,14 @@ their words, none of which loses a match; what is left is verified on the words
 are one from the start. Most members of a large group of near copies match the earliest line that has one of
 their words; they are removed first, and only the rest meets all lines, so a group doesn't make all its pairs.
 
-Words are hashed and ordered in numpy, many lines at a time; everything else is joins and aggregates.
-
 Null texts stay null, and rows without an id keep their lines. Ids are expected to be unique: rows that share
 one lose the same line numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import log
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,145 +26,63 @@ from ledgerlake.llm.texts import read_table, stored
 
 SIMILARITY = 0.8
 #: Words are counted by hash in so many groups, a fixed size; only the order of words depends on the counts.
-RARITY_GROUPS = 65_536
+RARITY_GROUPS = 16_384
 #: Up to so many lines to verify (some 50 MB) go to the texts; of more, the texts' lines are shuffled to them.
 BROADCAST_LINES = 1_000_000
 #: Added to the position of a word whose line is already removed; more than any line has words.
 REMOVED = 1 << 30
-#: Bytes of text that are hashed at a time.
-PIECE = 1 << 20
-#: An odd number and its inverse modulo 2^64.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit values, one to one."""
-    for shift in (32, 29, 32):
-        values = (values ^ values >> np.uint64(shift)) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ values >> np.uint64(32)
-
-
-class WordHasher:
-    """64-bit hashes of all words of a text at once: differences of running sums of its bytes times powers."""
-
-    def __init__(self):
-        self.codes = mixed(np.arange(1, 257, dtype="u8"))
-        self._powers(PIECE)
-
-    def _powers(self, n: int) -> None:
-        self.up, self.down = (np.cumprod(np.concatenate((np.ones(1, "u8"), np.full(n, x, "u8"))))
-                              for x in (BASE, INVERSE))
-
-    def _piece(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if len(data) >= len(self.up):
-            self._powers(len(data))
-        apart = np.concatenate(([True], (data == 32) | (data - np.uint8(9) < 5), [True]))  # as bytes.split does
-        edges = np.flatnonzero(apart[1:] != apart[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(self.codes[data] * self.up[:len(data)])))
-        return mixed((sums[ends] - sums[starts]) * self.down[starts]), starts
-
-    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each word and the number of its line."""
-        hashes, lines, first, line = [], [], 0, 0
-        while first < len(text):
-            last = len(text)
-            if last - first > PIECE:  # cut between words; a longer word stays whole
-                cut = max(text.rfind(b" ", first, first + PIECE), text.rfind(b"\n", first, first + PIECE))
-                if cut < first:
-                    cut = min((x for x in (text.find(b" ", first), text.find(b"\n", first)) if x >= 0), default=last - 1)
-                last = cut + 1
-            data = np.frombuffer(text, np.uint8, last - first, first)
-            found, starts = self._piece(data)
-            breaks = np.flatnonzero(data == 10)
-            hashes.append(found)
-            lines.append(np.searchsorted(breaks, starts) + line)
-            first, line = last, line + len(breaks)
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-        return join(hashes, "u8"), join(lines, "i8")
-
-
-def lower_case(text: bytes) -> bytes:
-    """The text in lower case; bytes that aren't UTF-8 stay."""
-    return text.decode("utf-8", "surrogateescape").lower().encode("utf-8", "surrogateescape")
-
-
-def text_groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, int, pa.RecordBatch, list[bytes]]]:
-    """Runs of rows with about ``PIECE`` bytes of text: first row, end, batch, and the texts in lower case."""
-    for batch in batches:
-        texts = [lower_case(text) for text in batch.column(column).to_pylist()]
-        first = held = 0
-        for i, text in enumerate(texts, 1):
-            held += len(text)
-            if held >= PIECE or i == len(texts):
-                yield first, i, batch, texts[first:i]
-                first, held = i, 0
-
-
-def rarities(texts: DataFrame) -> np.ndarray:
-    """How often the words of each group occur in column ``text``, as logarithms."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = WordHasher(), np.zeros(RARITY_GROUPS, np.int64)
-        for *_, group in text_groups(batches, 0):
-            counts += np.bincount((hasher(b"\n".join(group))[0] % RARITY_GROUPS).astype(np.int64), minlength=RARITY_GROUPS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["word_group", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "word_group long, n long").groupBy("word_group").agg(F.sum("n"))
-    found = np.zeros(RARITY_GROUPS, np.int64)
+#: Bits of a word's hash that follow its rarity in the number that orders words.
+HASH_BITS = 51
+#: White space inside a line.
+SPACE = " \t\x0b\f\r"
+
+
+def words_of(line: Column) -> Column:
+    """The words of a line that neither starts nor ends with white space."""
+    return F.split(line, f"[{SPACE}]+")
+
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(doc, line, raw): the lines that have a word, in lower case and without white space around them."""
+    lines = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "raw"))
+    return lines.select("doc", "line", F.btrim("raw", F.lit(SPACE)).alias("raw")).where("raw != ''")
+
+
+def word_group(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(RARITY_GROUPS - 1))
+
+
+def rarities(docs: DataFrame) -> Column:
+    """An array with the rank of each group of words: the logarithm of how often they occur, above ``HASH_BITS``."""
+    words = docs.select(F.explode(F.split(F.lower("text"), f"[\n{SPACE}]+")).alias("word"))
+    counts = words.groupBy(word_group(F.xxhash64("word")).alias("word_group")).count()
+    found = [0] * RARITY_GROUPS
     for group, n in counts.collect():  # one row for each group
-        found[group] = int(np.log(n) * 10_000)
-    return found
+        found[group] = int(log(n) * 100) << HASH_BITS
+    # One text instead of thousands of literals; Spark turns it into an array once.
+    return F.split(F.lit(",".join(map(str, found))), ",").cast("array<bigint>")
 
 
-def line_prefixes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def line_prefixes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Each line with a word: a hash of its set, its size, its 128-bit map, and its prefix of the rarest words.
 
-    The prefix is empty if only an equal set can match. ``texts`` has the columns ``doc`` and ``text``, the latter binary.
+    The prefix is empty if only an equal set can match. ``docs`` has the columns ``doc`` and ``text``.
     """
-    rarity = texts.sparkSession.sparkContext.broadcast(rarities(texts))
-    doc = texts.schema["doc"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for first, end, batch, group in text_groups(batches, 1):
-            hashes, line = hasher(b"\n".join(group))
-            # The rarity of the word's group above 43 bits of its hash: one number that sorts by rarity.
-            rank = rarity.value[(hashes % RARITY_GROUPS).astype(np.int64)] << 43 | (hashes >> np.uint64(21)).astype(np.int64)
-            order = np.argsort(rank)
-            order = order[np.argsort(line[order].astype(np.min_scalar_type(line.max(initial=0))), kind="stable")]
-            rank, line, hashes = rank[order], line[order], hashes[order]
-            new = np.ones(len(rank), bool)
-            new[1:] = (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
-            rank, line, hashes = rank[new], line[new], hashes[new]
-            starts = np.flatnonzero(np.diff(line, prepend=-1))
-            if not len(starts):
-                continue
-            size = np.diff(starts, append=len(line))
-            # From whole hashes: a line of one word is no more than this sum.
-            sets = np.add.reduceat(hashes, starts).view("i8")
-            bit = np.uint64(1) << (rank & 63).astype("u8")
-            low, high = (np.bitwise_xor.reduceat(np.where(rank >> 6 & 1 == half, bit, np.uint64(0)), starts).view("i8")
-                         for half in (0, 1))
-            # The most similar other set has one word more.
-            length = np.where(size >= similarity * (size + 1) - 1e-9,
-                              size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1, 0)
-            at = np.arange(len(line)) - np.repeat(starts, size)
-            prefix = rank[at < np.repeat(length, size)]
-            offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
-            # Texts are joined by a line break, so each one's lines follow those of the texts before it.
-            before = np.concatenate(([0], np.cumsum([t.count(b"\n") + 1 for t in group])))
-            number = line[starts]
-            row = np.searchsorted(before, number, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + first)), pa.array((number - before[row]).astype(np.int32)),
-                 pa.array(sets), pa.array(size.astype(np.int32)), pa.array(low), pa.array(high),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix))],
-                names=["doc", "line", "set", "size", "low", "high", "prefix"])
-
-    return texts.select("doc", "text").mapInArrow(
-        run, f"doc {doc}, line int, set long, size int, low long, high long, prefix array<long>")
+    rarity = rarities(docs)
+    ranked = lambda h: F.coalesce(F.get(rarity, word_group(h).cast("int")), F.lit(0)).bitwiseOR(
+        F.shiftrightunsigned(h, 64 - HASH_BITS))
+    hashes = F.array_distinct(F.transform(words_of(F.col("raw")), lambda w: F.xxhash64(w)))
+    ranks = lines_of(docs).select("doc", "line", F.sort_array(F.transform(hashes, ranked)).alias("ranks"))
+    # The lowest six bits of a word choose its bit, and the next one its half.
+    shift = lambda value, word: F.call_function("shiftleft", value, word.bitwiseAND(63).cast("int"))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    every = F.aggregate("ranks", zero, lambda bits, w: bits.bitwiseXOR(shift(one, w)))
+    high = F.aggregate("ranks", zero, lambda bits, w: bits.bitwiseXOR(shift(F.shiftrightunsigned(w, 6).bitwiseAND(one), w)))
+    size = F.size("ranks")
+    # The most similar other set has one word more.
+    length = F.when(size >= (size + 1) * similarity - 1e-9, size - F.ceil(size * similarity - 1e-9) + 1).otherwise(0)
+    return ranks.select("doc", "line", F.xxhash64("ranks").alias("set"), size.alias("size"), every.alias("every"),
+                        high.alias("high"), F.slice("ranks", F.lit(1), length.cast("int")).alias("prefix"))
 
 
 def may_match(similarity: float) -> Column:
@@ -179,28 +93,20 @@ def may_match(similarity: float) -> Column:
     """
     total = F.col("a.size") + F.col("b.size")
     shared = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)  # words that a match has in common
-    differ = lambda bits: F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
+    every, high = (F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")) for bits in ("every", "high"))
     # The cheapest and strictest come first: most pairs end there.
     return (((F.col("b.doc") < F.col("a.doc")) | (F.col("b.doc") == F.col("a.doc")) & (F.col("b.line") < F.col("a.line")))
-            & (differ("low") * (1 + similarity) <= total * (1 - similarity) + 1e-6)
+            & (F.bit_count(every) * (1 + similarity) <= total * (1 - similarity) + 1e-6)
             & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9)
-            & (differ("low") + differ("high") <= total - 2 * shared)
+            & (F.bit_count(every.bitwiseXOR(high)) + F.bit_count(high) <= total - 2 * shared)
             & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at") % REMOVED) >= shared))
 
 
-def similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """(doc, line) of the rows whose lines ``raw`` and ``raw_b`` have similar sets of lower-case words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for raw, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = (set(lower_case(x).split()) for x in (raw, other))
-                common = len(a & b)
-                keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = pairs.select("doc", "line", *(F.col(c).cast("binary").alias(c) for c in ("raw", "raw_b")))
-    return pairs.mapInArrow(run, pairs.select("doc", "line").schema)
+def similar(similarity: float) -> Column:
+    """Whether the lines ``raw`` and ``raw_b`` have similar sets of words."""
+    a, b = words_of(F.col("raw")), words_of(F.col("raw_b"))
+    common = F.size(F.array_intersect(a, b))
+    return common * (1 + similarity) >= similarity * (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))) - 1e-9
 
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -210,19 +116,18 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     holders = named.select("doc").distinct()
     if named.count() <= BROADCAST_LINES:
         named, holders = F.broadcast(named), F.broadcast(holders)
-    lines = docs.join(holders, "doc", "left_semi").select("doc", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "raw"))
-    raw = stored(lines.join(named, ["doc", "line"], "left_semi"), "paired-lines")
+    raw = stored(lines_of(docs.join(holders, "doc", "left_semi")).join(named, ["doc", "line"], "left_semi"), "paired-lines")
     both = pairs.join(raw, ["doc", "line"]).join(raw.toDF("doc_b", "line_b", "raw_b"), ["doc_b", "line_b"])
-    return stored(similar(both, similarity).distinct(), "removed-lines")
+    return stored(both.where(similar(similarity)).select("doc", "line").distinct(), "removed-lines")
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that an earlier one matches."""
     docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
-    place, columns = ["doc", "line"], ["doc", "line", "size", "low", "high"]
+        F.col(key).alias("doc"), F.col(text).alias("text"))
+    place, columns = ["doc", "line"], ["doc", "line", "size", "every", "high"]
     known = stored(line_prefixes(docs, similarity), "line-prefixes")
-    firsts = known.groupBy("set", "size", "low").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    firsts = known.groupBy("set").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
     copies = stored(known.select(*place).join(firsts, place, "left_anti").distinct(), "copied-lines")
     sets = known.join(copies, place, "left_anti")
     earlier = F.struct("b.doc", "b.line").alias("earlier")
@@ -247,19 +152,23 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIM
     return copies.union(removed).union(nearest).union(others)
 
 
-def without_repeated_lines(docs: DataFrame, key: str, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """All rows and columns of ``docs`` with the repeated lines taken out of ``text``, and ``lines_removed``."""
+def without_repeated_lines(docs: DataFrame, key: str, text: str = "text", similarity: float = SIMILARITY,
+                           count: str | None = "lines_removed") -> DataFrame:
+    """All rows and columns of ``docs`` with the repeated lines taken out of ``text``.
+
+    The column ``count`` tells how many lines a row has lost, in place of one of that name; None leaves it out.
+    """
     # Stored, so that Spark knows its size and moves the texts only if there is too much to broadcast.
     gone = stored(repeated_lines(docs.select(key, text), key, text, similarity)
-                  .groupBy("doc").agg(F.collect_set("line").alias("_gone")), "lines-by-document")
-    joined = (docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(key) == F.col("_doc"), "left")
-              .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n"))))
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
-    kept = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
-    return joined.select(
-        *(F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(f"`{c}`")
-          for c in docs.columns),
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+                  .groupBy("doc").agg(F.collect_set("line").alias("gone")), "lines-by-document")
+    joined = docs.select(F.struct("*").alias("row")).join(gone, F.col(f"row.{key}") == F.col("doc"), "left")
+    given = F.split(f"row.{text}", "\n")
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    return joined.withColumn("lines", F.when(F.col("gone").isNotNull(), given)).select(
+        *(F.when(F.col("gone").isNull(), F.col(f"row.{text}")).otherwise(kept).alias(text) if c == text
+          else F.col(f"row.`{c}`") for c in docs.columns if c != count),
+        *([F.coalesce(F.size("gone"), F.lit(0)).alias(count)] if count else []))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import archives, bpe, decontamination, language, licenses, lines, sharding, simhash, topk, toxicity
@@ -90,15 +91,15 @@ def test_repeated_lines_equal_a_comparison_of_all_lines(texts, monkeypatch):
     assert len(gone) > 50 and {tuple(r) for r in found} == gone
 
 
-def test_word_hashes_do_not_depend_on_pieces(monkeypatch):
-    text = "ab  cd\nab é\n\n cd ".encode() + b"x" * 50 + b" ab"
-    whole = lines.WordHasher()(text)
-    monkeypatch.setattr(lines, "PIECE", 7)
-    parts = lines.WordHasher()(text)
-    assert [x.tolist() for x in whole] == [x.tolist() for x in parts]
-    hashes, line = whole[0].tolist(), whole[1].tolist()
-    assert line == [0, 0, 1, 1, 3, 3, 3] and hashes[0] == hashes[2] == hashes[6] and hashes[1] == hashes[4]
-    assert len(set(hashes)) == 4
+def test_repeated_lines_keep_clashing_columns_and_run_without_python(texts):
+    docs = texts(LINE, f"{LINE}\nother words").withColumns({c: F.lit(7) for c in ("lines", "gone", "doc", "row", "lines_removed")})
+    kept = lines.without_repeated_lines(docs, "doc_id", count=None)
+    assert kept.columns == docs.columns
+    assert [(r.text, r.lines, r.gone, r.doc, r.row, r.lines_removed) for r in kept.orderBy("doc_id").collect()] == [
+        (LINE, 7, 7, 7, 7, 7), ("other words", 7, 7, 7, 7, 7)]
+    assert {r.lines_removed for r in lines.without_repeated_lines(docs, "doc_id").collect()} == {0, 1}
+    plan = lines.line_prefixes(docs.select("doc", "text"))._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan
 
 
 def test_repeated_lines_go_and_first_ones_stay(texts):
