@@ -54,7 +54,7 @@ def word_group(hashed: Column) -> Column:
 
 def rarities(docs: DataFrame) -> Column:
     """An array with the rank of each group of words: the logarithm of how often they occur, above ``HASH_BITS``."""
-    words = docs.select(F.explode(F.split(F.lower("text"), f"[\n{SPACE}]+")).alias("word"))
+    words = lines_of(docs).select(F.explode(words_of(F.col("raw"))).alias("word"))
     counts = words.groupBy(word_group(F.xxhash64("word")).alias("word_group")).count()
     found = [0] * RARITY_GROUPS
     for group, n in counts.collect():  # one row for each group
