@@ -19,7 +19,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that repeat an earlier one."""
-    cleaned = lines.without_repeated_lines(docs, "doc_id").drop("lines_removed")
+    cleaned = lines.without_repeated_lines(docs, "doc_id", count=None)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
