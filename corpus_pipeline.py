@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, decontamination, language, lines, simhash
-from ledgerlake.llm.texts import read_table, stored
+from ledgerlake.llm.texts import read_table
+from ledgerlake.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

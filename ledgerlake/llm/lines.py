@@ -22,7 +22,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import read_table, stored
+from ledgerlake.llm.texts import read_table
+from ledgerlake.session import stored
 
 SIMILARITY = 0.8
 #: Words are counted by hash in so many groups, a fixed size; only the order of words depends on the counts.

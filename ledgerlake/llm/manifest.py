@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import read_table, stored
+from ledgerlake.llm.texts import read_table
 from ledgerlake.operators.ordering import dense_ids
+from ledgerlake.session import stored
 
 FAN_OUT = 8
 #: Levels that one task goes through, so a subtree has up to 8^3 = 512 leaves.

@@ -30,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import read_table, scan_texts, stored
+from ledgerlake.llm.texts import read_table, scan_texts
 from ledgerlake.operators.graph import linked_components
+from ledgerlake.session import stored
 
 WORDS, PERCENT = 3, 90
 #: A signature should cover so many shingles on average; of fewer, it would say too little.

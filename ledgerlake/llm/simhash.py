@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import read_table, scan_texts, stored
+from ledgerlake.llm.texts import read_table, scan_texts
 from ledgerlake.operators.graph import linked_components
+from ledgerlake.session import stored
 
 #: Words in a shingle, and the largest number of differing bits that links two fingerprints.
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlake.session import fresh_dir
-
 #: Texts are handed to a scan in groups of about this many bytes, whatever the batch holds.
 GROUP_BYTES = 8 << 20
 
@@ -26,16 +24,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
-
-    Cuts the lineage where a result is used more than once: a lost executor costs a read, not the computation.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_blocks(df: DataFrame, most: int, weight: Callable = lambda row: 1) -> Iterator[list]:
     """The rows of ``df`` in lists of about ``most`` in weight; the driver holds one list and one partition."""
     block, held = [], 0

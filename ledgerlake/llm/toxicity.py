@@ -22,7 +22,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import read_table, scan_texts, stored
+from ledgerlake.llm.texts import read_table, scan_texts
+from ledgerlake.session import stored
 
 FOLDS = 5
 #: Labelled texts to learn from, about; of more, a hash of the id picks so many.

@@ -32,6 +32,22 @@ def test_user_ids_follow_request_order_and_rejects_leave_gaps(spark):
     assert [got[s].paid_indicator for s in (10, 20, 30, 40)] == ["P", None, "P", None]
 
 
+def test_numbered_requests_are_not_sorted_again(spark, monkeypatch):
+    monkeypatch.setattr(L, "dense_ids", lambda *_, **__: pytest.fail("sorted"))
+    requests = spark.range(3, 9).withColumnRenamed("id", "request_seq")
+    got = L.number_requests(requests, [("a", 0), ("b", 100)])
+    assert sorted(got.collect()) == [(i + 3, i + 1, i + 101) for i in range(6)]
+
+
+def test_requests_stay_where_they_are_if_few_names_are_known(spark):
+    # Made-up users: so many that their table is not broadcast, but with three first names only.
+    users = spark.range(3_000_000).selectExpr("id AS user_id", "concat('N', id % 3) AS user_first_name")
+    requests = spark.createDataFrame([(1, "n1"), (2, "zed")], "request_seq long, user_first_name string")
+    got = L.resolve(requests, "user_first_name", users, "user_first_name", "user_id", "user_id", "status")
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r.request_seq, r.status) for r in got.collect()} == {(1, "ambiguous_name"), (2, "unknown_name")}
+
+
 def test_purchase_reasons_in_order_and_names_ignore_case_and_trailing_spaces(spark):
     users = spark.createDataFrame([(1, "Ana", "Li", None, None), (2, "bo ", "Ng", None, None),
                                    (3, "BO", "Xu", None, None)], SCHEMAS["user_account"])

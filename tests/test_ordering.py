@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.graph import connected_components
-from ledgerlake.operators.ordering import dense_ids, previous_value, rank_within, running_sum, top_k
+from ledgerlake.operators.ordering import dense_ids, gapless_start, previous_value, rank_within, running_sum, top_k
 
 
 def _random_rows(n, seed):
@@ -97,3 +97,9 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "node long, attr string")
     got = {r.node: r.component for r in connected_components(df, "node", "attr").collect()}
     assert got == _union_find(pairs)
+
+
+def test_gapless_start_needs_every_value_once(spark):
+    start = lambda *values: gapless_start(spark.createDataFrame([(v,) for v in values], "v long"), "v")
+    assert start(7, 5, 6) == 5 and start(*range(-70, 200)) == -70
+    assert [start(1, 1, 3), start(1, 2, 4), start(1, None, 2), start(None), start(), start(-(1 << 63), (1 << 63) - 1)] == [None] * 6
