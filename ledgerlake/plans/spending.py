@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import name_key
 from ledgerlake.operators.joins import (
-    category_rows, spelling_labels, spelling_sums, tier_memberships, transaction_spend,
+    category_rows, spelling_labels, spelling_sums, spread, tier_memberships, transaction_spend,
 )
 from ledgerlake.operators.ordering import top_k
+from ledgerlake.session import stored
 from ledgerlake.sources.tables import Tables
 
 DESC = "transaction_description"
@@ -51,6 +52,7 @@ def user_monthly_spend(t: Tables) -> DataFrame:
     rows = (t.user_transaction.select("transaction_id", "user_id", "transaction_date")
             .where(F.col("transaction_date").isNotNull())
             .join(transaction_spend(t, require_vendor=False), "transaction_id"))
+    rows = spread(rows, t.user_transaction.count(), "user_id")
     return rows.groupBy("user_id", F.trunc("transaction_date", "month").alias("month")).agg(
         F.sum("tx_spend").cast("decimal(28,2)").alias("spend"),
         F.sum("tx_rows").alias("purchases"),
