@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import spread
 from ledgerlake.sources.tables import Tables
 
 MIN_MONTHS = 3
@@ -21,11 +22,14 @@ def recurring_payments(t: Tables, min_months: int = MIN_MONTHS) -> DataFrame:
     Refunds, free items and purchases without a date don't count; repeated rows count each time. A user and a
     vendor can have several runs, with a month without payment between them.
     """
-    paid = (t.purchase.where(F.col("product_price") > 0).select("transaction_id", "vendor_id", "product_price")
+    size = t.purchase.count()
+    paid = (spread(t.purchase.where(F.col("product_price") > 0).select("transaction_id", "vendor_id", "product_price"),
+                   size, "transaction_id")
             .join(t.user_transaction.where(F.col("transaction_date").isNotNull())
                   .select("transaction_id", "user_id", "transaction_date"), "transaction_id"))
-    months = (paid.groupBy("user_id", "vendor_id", F.trunc("transaction_date", "month").alias("month"))
-              .agg(F.sum("product_price").alias("paid")))
+    months = (spread(paid.select("user_id", "vendor_id", F.trunc("transaction_date", "month").alias("month"), "product_price"),
+                     size, "user_id", "vendor_id")
+              .groupBy("user_id", "vendor_id", "month").agg(F.sum("product_price").alias("paid")))
     # In a run, the month and the place of the row grow together. A window has one row for each month.
     place = F.row_number().over(Window.partitionBy("user_id", "vendor_id").orderBy("month"))
     return (months.withColumn("_run", months_since_zero("month") - place).groupBy("user_id", "vendor_id", "_run")
