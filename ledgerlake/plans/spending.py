@@ -106,10 +106,14 @@ def category_spend_share(t: Tables) -> DataFrame:
 
 def category_spend_by_tier(t: Tables) -> DataFrame:
     """Spend, priced purchases and distinct buyers per (tier, category)."""
-    rows = category_rows(t).join(tier_memberships(t), "user_id")
+    # Only users have a tier, so this join also leaves out transactions of unknown ones.
+    bought = spread(category_rows(t, require_user=False), t.user_transaction.count(), "user_id")
+    # One row for each user and spelling, stored because both the sums and the labels read them.
+    rows = stored(bought.join(tier_memberships(t), "user_id").groupBy("user_id", "tier", DESC).agg(
+        F.sum("tx_spend").alias("_spend"), F.sum("tx_priced").alias("_priced")), "tier-spend")
     grouped = rows.groupBy("tier", category_key()).agg(
-        F.sum("tx_spend").cast("decimal(28,2)").alias("spend"),
-        F.sum("tx_priced").alias("purchases"),
+        F.sum("_spend").cast("decimal(28,2)").alias("spend"),
+        F.sum("_priced").alias("purchases"),
         F.countDistinct("user_id").alias("buyers"))
     labelled = grouped.join(spelling_labels(rows, DESC), grouped["_cat"].eqNullSafe(F.col("_lcat")))
     return labelled.select("tier", DESC, "spend", "purchases", "buyers")

@@ -1,10 +1,16 @@
 """Physical plans: filters and column pruning reach the scan, no cartesian products or Python in batch reports."""
 
+import datetime as dt
 import os
+import re
+from decimal import Decimal
 
 import pytest
 
+from helpers import made_up_tables
 from ledgerlake import jobs
+from ledgerlake.operators import checks, joins
+from ledgerlake.plans import loyalty, spending
 
 
 def _plan(df):
@@ -47,3 +53,45 @@ def test_month_layout_prunes_other_months(spark, data_root, out_dir):
     assert "PartitionFilters: [isnotnull(month" in plan and "2022-02-01" in plan
     direct = t.wire_transfer.where("transfer_date between date'2022-02-03' and date'2022-02-20'")
     assert sorted(df.collect()) == sorted(direct.collect())
+
+
+def _many_members(spark):
+    """Made-up tables: more free members than are broadcast, of whom the last has no account and one comes twice."""
+    members = spark.range(1, 2_000_001).selectExpr("id AS user_id", "'F' AS free_indicator")
+    again = spark.createDataFrame([(7, "f")], members.schema)
+    users = spark.range(1, 2_000_000).selectExpr("id AS user_id", "'A' AS user_first_name", "'B' AS user_last_name",
+                                                 "'' AS user_email", "1L AS user_phone_number")
+    return made_up_tables(spark).with_tables(free_account=members.union(again), user_account=users)
+
+
+def test_rows_stay_in_place_when_few_lack_a_parent(spark):
+    found = checks.check_foreign_keys(_many_members(spark))
+    assert "Exchange hashpartitioning" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("free_account", "user_id", "foreign_key", 2_000_000, 2_000_000)]
+
+
+def test_rows_stay_in_place_when_few_are_invalid(spark):
+    flagged = checks.flag_invalid_rows(_many_members(spark), "free_account")
+    assert "Exchange hashpartitioning" not in _plan(flagged)
+    assert sorted((r.user_id, r.free_indicator, *r.reasons) for r in flagged.where("size(reasons) > 0").collect()) == [
+        (7, "F", "primary_key"), (7, "f", "primary_key"), (2_000_000, "F", "foreign_key")]
+
+
+@pytest.mark.parametrize("report, keys", [(loyalty.recurring_payments, "user_id, vendor_id"), (spending.user_monthly_spend, "user_id")])
+def test_more_rows_get_more_partitions(spark, monkeypatch, report, keys):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 2)
+    months = [dt.date(2022, m, 1) for m in range(1, 11)]
+    t = made_up_tables(spark, user_transaction=[(i, 1, "Rent", day) for i, day in enumerate([*months, *months])],
+                       purchase=[(i, 7, i, "x", Decimal("2.00")) for i in range(20)])
+    plan = re.sub(r"#\d+L?", "", _plan(report(t)))
+    assert "hashpartitioning(transaction_id, 10)" in plan and f"hashpartitioning({keys}, 10)" in plan
+    assert sum(r.asDict().get("paid", r.asDict().get("spend")) for r in report(t).collect()) == 40
+
+
+def test_a_task_that_joins_tiers_groups_once(spark):
+    # Made-up users: in one tier, in both and in none; one is stored twice.
+    t = made_up_tables(spark, user_account=[(i, "A", "B", "", 1) for i in (1, 2, 3, 3)], free_account=[(1, "F"), (2, "F"), (2, "F"), (9, "F")],
+                       paid_account=[(2, "P")])
+    tiers = joins.tier_memberships(t)
+    assert sorted(map(tuple, tiers.collect())) == [(1, "free"), (2, "free"), (2, "paid"), (3, "none"), (3, "none")]
+    assert "Join" not in _plan(tiers)
