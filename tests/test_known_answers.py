@@ -1,5 +1,8 @@
 """Small made-up tables with results worked out by hand."""
 
+import re
+
+from ledgerlake.operators import joins
 from ledgerlake.plans import reports, spending
 from ledgerlake.streaming import feeds
 from ledgerlake.streaming.tables import read_stream
@@ -38,6 +41,18 @@ def test_balance_history_pairs_meet_once_however_a_bank_is_split(spark):
     assert whole == split and len(whole) == 5 * 8 + 1
 
 
+def test_splitting_a_key_copies_no_row_to_every_part(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LIST", 2)
+    left = spark.range(40).selectExpr("1L AS k", "id AS a", "id % 3 AS x")  # rows that repeat but for their id
+    right = spark.range(10).selectExpr("1L AS k", "id AS b", "id AS y")
+    sizes = spark.createDataFrame([(1, 40, 10)], "k long, left_rows long, right_rows long")
+    pairs = joins.split_join(left, right, "k", sizes, 4, "a", "b")  # 100 parts, 10 wide
+    got = pairs.groupBy("x", "y").count().collect()
+    assert {(r.x, r.y): r["count"] for r in got} == {(x, y): 14 - (x > 0) for x in range(3) for y in range(10)}
+    copies = re.findall(r"Generate explode\(sequence\(0, \(_width", pairs._jdf.queryExecution().executedPlan().toString())
+    assert len(copies) == 2  # both sides are copied along one edge of the square
+
+
 def test_owner_history_has_owners_only(spark):
     t = made_up_tables(
         spark, user_account=[(1, "Ann", "A", None, None), (2, "Bo", "B", None, None)], bank=[(1, "Bank", None)],
