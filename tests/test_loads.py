@@ -48,6 +48,21 @@ def test_requests_stay_where_they_are_if_few_names_are_known(spark):
     assert {(r.request_seq, r.status) for r in got.collect()} == {(1, "ambiguous_name"), (2, "unknown_name")}
 
 
+def test_purchases_stay_where_they_are_while_names_are_looked_up(spark):
+    # Made-up names, each of one user or vendor only. Spark broadcasts nothing by itself here.
+    users = spark.range(2000).selectExpr("id AS user_id", "concat('N', id) AS user_first_name")
+    vendors = spark.range(2000).selectExpr("id AS vendor_id", "concat('V', id) AS vendor_name")
+    requests = spark.createDataFrame([(1, "n1", "v7", "Food", "02/24/2021", "Tea", m("2.00"))], PURCHASE_REQ)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = L.load_purchases(requests, users, vendors)
+        assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+        assert [(r.user_id, r.vendor_id, r.reason) for r in got.collect()] == [(1, 7, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_purchase_reasons_in_order_and_names_ignore_case_and_trailing_spaces(spark):
     users = spark.createDataFrame([(1, "Ana", "Li", None, None), (2, "bo ", "Ng", None, None),
                                    (3, "BO", "Xu", None, None)], SCHEMAS["user_account"])
