@@ -17,7 +17,9 @@ one lose the same line numbers.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,10 @@ from ledgerlake.llm.texts import read_table
 from ledgerlake.session import stored
 
 SIMILARITY = 0.8
-#: Words are counted by hash in so many groups, a fixed size; only the order of words depends on the counts.
-RARITY_GROUPS = 16_384
-#: Up to so many lines to verify (some 50 MB) go to the texts; of more, the texts' lines are shuffled to them.
+#: Words are counted by hash in so many groups, a fixed size; only the order of words depends on the counts. With few
+#: groups, rare words share theirs with frequent ones, and more lines meet by frequent words.
+RARITY_GROUPS = 65_536
+#: Up to so many rows (some 50 to 100 MB) that name lines go to the texts; for more, the texts are shuffled to them.
 BROADCAST_LINES = 1_000_000
 #: Added to the position of a word whose line is already removed; more than any line has words.
 REMOVED = 1 << 30
@@ -40,7 +43,14 @@ SPACE = " \t\x0b\f\r"
 
 def words_of(line: Column) -> Column:
     """The words of a line that neither starts nor ends with white space."""
-    return F.split(line, f"[{SPACE}]+")
+    other = [line.contains(space) for space in ("  ", *SPACE[1:])]
+    # A single space parts words much faster than a pattern.
+    return F.when(reduce(or_, other), F.split(line, f"[{SPACE}]+")).otherwise(F.split(line, " "))
+
+
+def broadcast_if_few(named: DataFrame) -> DataFrame:
+    """``named``, a stored table, marked for broadcast unless it has more than ``BROADCAST_LINES`` rows."""
+    return F.broadcast(named) if named.count() <= BROADCAST_LINES else named
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -128,9 +138,10 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIM
         F.col(key).alias("doc"), F.col(text).alias("text"))
     place, columns = ["doc", "line"], ["doc", "line", "size", "every", "high"]
     known = stored(line_prefixes(docs, similarity), "line-prefixes")
-    firsts = known.groupBy("set").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    copies = stored(known.select(*place).join(firsts, place, "left_anti").distinct(), "copied-lines")
-    sets = known.join(copies, place, "left_anti")
+    # Equal sets have equal sizes, maps and prefixes, so the smallest row is the first line.
+    sets = stored(known.groupBy("set").agg(F.min(F.struct(*columns, "prefix")).alias("first")).select("set", "first.*"), "line-sets")
+    copies = stored(known.select("set", *place).join(sets.select("set", *place), ["set", *place], "left_anti")
+                    .select(*place).distinct(), "copied-lines")
     earlier = F.struct("b.doc", "b.line").alias("earlier")
 
     # Members of a large group share the more frequent words at the end of their prefixes.
@@ -142,7 +153,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: float = SIM
     removed = verified(stored(met.where(may_match(similarity)).select("a.doc", "a.line", earlier).distinct(),
                               "line-pairs"), docs, similarity)
 
-    words = (sets.join(removed.withColumn("removed", F.lit(True)), place, "left")
+    words = (sets.join(broadcast_if_few(removed).withColumn("removed", F.lit(True)), place, "left")
              .select(*columns, "removed", F.posexplode("prefix").alias("at", "word"))
              .select(*columns, "word", (F.col("at") + F.when(F.col("removed"), REMOVED).otherwise(0)).alias("at")))
     pairs = stored(words.alias("a").join(words.alias("b"), "word").where(may_match(similarity))
@@ -159,9 +170,9 @@ def without_repeated_lines(docs: DataFrame, key: str, text: str = "text", simila
 
     The column ``count`` tells how many lines a row has lost, in place of one of that name; None leaves it out.
     """
-    # Stored, so that Spark knows its size and moves the texts only if there is too much to broadcast.
-    gone = stored(repeated_lines(docs.select(key, text), key, text, similarity)
-                  .groupBy("doc").agg(F.collect_set("line").alias("gone")), "lines-by-document")
+    # Stored, so that its size is known and the texts move only if there is too much to broadcast.
+    gone = broadcast_if_few(stored(repeated_lines(docs.select(key, text), key, text, similarity)
+                  .groupBy("doc").agg(F.collect_set("line").alias("gone")), "lines-by-document"))
     joined = docs.select(F.struct("*").alias("row")).join(gone, F.col(f"row.{key}") == F.col("doc"), "left")
     given = F.split(f"row.{text}", "\n")
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")

@@ -110,6 +110,18 @@ def test_repeated_lines_go_and_first_ones_stay(texts):
                    2: ("other words are here to stay now", 2)}
 
 
+def test_texts_stay_in_place_if_few_lose_lines(texts, spark):
+    docs = texts(LINE, f"{LINE}\nother words")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = lines.without_repeated_lines(docs, "doc_id")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert {r.text for r in kept.collect()} == {LINE, "other words"}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(texts):
     chinese = "这是一行没有空格的文字"
     docs = texts(f"All rights reserved.\n\n{chinese}\r\n\r\n\t\none two three four", f"{chinese}\n\n\r\n\t\nAll rights",
