@@ -28,6 +28,13 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert results[0] == expected
 
 
+def test_columns_that_only_order_rows_are_not_stored_with_them(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "id long, s string")
+    ids = dense_ids(df, ["id"], keep=["s"])
+    assert ids.columns == ["s", "seq_id"]
+    assert sorted(ids.collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_rank_within_matches_row_number(spark):
     df = spark.createDataFrame(_random_rows(2000, 2), "id long, k long, v long, s string")
     ranked = rank_within(df, ["k"], [F.col("v").desc(), F.col("id")], rank_col="r")
