@@ -88,6 +88,21 @@ def test_more_rows_get_more_partitions(spark, monkeypatch, report, keys):
     assert sum(r.asDict().get("paid", r.asDict().get("spend")) for r in report(t).collect()) == 40
 
 
+def test_purchases_move_once_to_meet_buyers_and_vendors(spark):
+    # Made-up rows. Spark broadcasts nothing by itself here.
+    t = made_up_tables(spark, user_account=[(1, "A", "B", "", 1)], vendor=[(7, "V", "", 1), (7, "W", "", 1)],
+                       user_transaction=[(3, 1, "Rent", dt.date(2022, 1, 1))], purchase=[(5, 7, 3, "x", Decimal("2.00"))])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = joins.purchase_rows(t)
+        assert "hashpartitioning(vendor_id" not in _plan(rows) and _plan(rows).count("hashpartitioning(user_id") == 2
+        assert sorted((r.user_first_name, r.vendor_name, r.product_price) for r in rows.collect()) == [
+            ("A", "V", Decimal("2.00")), ("A", "W", Decimal("2.00"))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_task_that_joins_tiers_groups_once(spark):
     # Made-up users: in one tier, in both and in none; one is stored twice.
     t = made_up_tables(spark, user_account=[(i, "A", "B", "", 1) for i in (1, 2, 3, 3)], free_account=[(1, "F"), (2, "F"), (2, "F"), (9, "F")],
