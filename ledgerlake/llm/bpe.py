@@ -27,8 +27,10 @@ from ledgerlake.llm.texts import kept, read_table, scan_texts
 
 #: Splits text before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a worker remembers; beyond that it starts to remember anew. It keeps those used since then.
+#: Encoded words that a worker remembers, about. After half of them it starts anew, and keeps those used since then.
 REMEMBERED = 300_000
+#: Characters of the longest word that is remembered. Longer ones, as in scripts without spaces, hardly ever come again.
+REMEMBERED_LENGTH = 24
 #: Pairs of tokens whose validity a worker remembers.
 REMEMBERED_PAIRS = 600_000
 #: Stands before the first token.
@@ -217,16 +219,22 @@ class Encoder:
         else:
             first, *rest = text.split(" ")
             words = [first, *(" " + w for w in rest)]
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > REMEMBERED // 2:
             self._known, self._older = {}, self._known
         known, cuts = self._known, {}
-        for word in self._forgotten(set(words)):  # letters are one piece, with a space before them or not
+        new = self._forgotten(set(words))
+        for word in new:  # letters are one piece, with a space before them or not
             cuts[word] = (word,) if word.isascii() and word.removeprefix(" ").isalpha() else self._split(word)
-        self._learn(self._forgotten({piece for cut in cuts.values() for piece in cut}))
+        pieces = self._forgotten({piece for cut in cuts.values() for piece in cut})
+        self._learn(pieces)
         for word, cut in cuts.items():
             if len(cut) != 1:  # none, if the text starts with a space
                 known[word] = b"".join([known[piece] for piece in cut])
-        return b"".join(map(known.__getitem__, words))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in {*new, *pieces}:
+            if len(word) > REMEMBERED_LENGTH:
+                del known[word]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, memoryview(ids).cast("I")))

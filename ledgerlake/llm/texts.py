@@ -59,7 +59,9 @@ def scan_texts(docs: DataFrame, text: str, keep: list[str], fields: str,
     that the DDL string ``fields`` names. A scan that uses ``kept`` gives its ``key``.
     """
     added = T.StructType.fromDDL(fields)
-    source = docs.select(*keep, F.col(text).cast("binary").alias("_text"))
+    # A text that is kept goes to the worker once.
+    given_text = text if text in keep and docs.schema[text].dataType == T.StringType() else "_text"
+    source = docs.select(*keep, *([F.col(text).cast("binary").alias("_text")] if given_text == "_text" else []))
     schema = T.StructType([source.schema[c] for c in keep] + added.fields)
     types = [f.type for f in to_arrow_schema(added)]
 
@@ -67,17 +69,17 @@ def scan_texts(docs: DataFrame, text: str, keep: list[str], fields: str,
         kept(key)
         scan = start()
         for batch in batches:
-            for part in _groups(batch):
-                given = [part.column(c).to_pylist() for c in ("_text", beside) if c]
-                found = scan(*given)
+            for part in _groups(batch, given_text):
+                given = [part.column(given_text).cast(pa.binary()), *([part.column(beside)] if beside else [])]
+                found = scan(*(values.to_pylist() for values in given))
                 columns = [part.column(c) for c in keep] + [pa.array(v, t) for v, t in zip(found, types)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(run, schema)
 
 
-def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes, first, held = pa.compute.binary_length(batch.column("_text")).to_pylist(), 0, 0
+def _groups(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    sizes, first, held = pa.compute.binary_length(batch.column(text)).to_pylist(), 0, 0
     for i, size in enumerate(sizes):
         held += size or 0
         if held >= GROUP_BYTES:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import archives, bpe, decontamination, language, licenses, lines, sharding, simhash, topk, toxicity
+from ledgerlake.llm.texts import scan_texts
 
 LINE = "one two three four five six seven eight nine ten eleven"
 
@@ -262,3 +263,22 @@ def test_texts_stay_if_no_language_is_labelled(spark):
     lambda e, s: bpe.tokenise(e), lambda e, s: decontamination.find_items(e, e, ["doc_id"], item_id="doc_id")])
 def test_empty_tables_give_empty_results(texts, spark, scan):
     assert scan(texts("x").where("doc_id < 0"), spark).count() == 0
+
+
+def test_a_text_that_is_kept_goes_to_the_worker_once(spark):
+    docs = spark.createDataFrame([(1, "caf\u00e9"), (2, None), (3, "")], "doc_id long, text string")
+    sizes = lambda: lambda texts: [[None if t is None else len(t) for t in texts]]
+    found = scan_texts(docs, "text", ["doc_id", "text"], "size long", sizes)
+    assert "cast(text" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(found.collect()) == [(1, "caf\u00e9", 5), (2, None, None), (3, "", 0)]
+
+
+def test_an_encoder_remembers_a_limited_number_of_short_words(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 40)
+    encoder = bpe.Encoder({bytes([b]): b for b in range(256)})
+    for i in range(100):
+        text = f"w{i} v{i} {'long' * 20}{i}"  # made-up words
+        assert encoder.decode(encoder.encode(text)) == text.encode()
+        assert encoder.encode(text) == encoder.encode(text)
+    words = {**encoder._known, **encoder._older}
+    assert len(words) <= 50 and max(map(len, words)) <= bpe.REMEMBERED_LENGTH
