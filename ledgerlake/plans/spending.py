vendor_spend_by_category: join purchases with transactions once, not three times

Symptom: vendor_spend_by_category shuffled many times its input: 284 MB written and 370 MB read for 60 MB of tables.
Evidence: The plan had the join of purchases with transactions, and the sums over it, three times: for the result, for the categories' labels and for the vendors' totals. Each needs other columns, so Spark could not reuse one for the next.
Fix: The sums of each vendor and category are stored once, and labels and totals are read from them, as category_spend_by_tier does.
Effect: at 1 GB of input CPU 698 -> 458 s, shuffle 2.84 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 3257 -> 1492 s, shuffle 19.53 -> 10.77 GB, spill 0.67 -> 0.00 GB, read 3.54 -> 2.69 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 733 -> 391 s, shuffle 2.44 -> 1.41 GB, spill 0.05 -> 0.00 GB, read 0.57 -> 0.42 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 1460 -> 659 MB.

@@ -127,9 +127,10 @@ def _vendor_category_rows(t: Tables) -> DataFrame:
 
 def vendor_spend_by_category(t: Tables) -> DataFrame:
     """Each vendor's spend per category and the category's share of the vendor's spend."""
-    grouped = spelling_sums(_vendor_category_rows(t), DESC,
-                            {"spend": F.col("product_price"), "purchases": F.lit(1)},
-                            [("vendor_id", F.col("vendor_id"))]).withColumn("spend", F.col("spend").cast("decimal(28,2)"))
+    sums = spelling_sums(_vendor_category_rows(t), DESC, {"spend": F.col("product_price"), "purchases": F.lit(1)},
+                         [("vendor_id", F.col("vendor_id"))])
+    # Stored because the result, the labels and the vendors' totals read them, so purchases meet their transactions once.
+    grouped = stored(sums.withColumn("spend", F.col("spend").cast("decimal(28,2)")), "vendor-spend")
     totals = grouped.groupBy("vendor_id").agg(F.sum("spend").alias("_vendor_total"))
     share = F.when(F.col("_vendor_total") != 0,
                    F.col("spend").cast("double") / F.col("_vendor_total").cast("double"))

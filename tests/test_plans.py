@@ -10,7 +10,7 @@ import pytest
 from helpers import made_up_tables
 from ledgerlake import jobs
 from ledgerlake.operators import checks, joins
-from ledgerlake.plans import loyalty, spending
+from ledgerlake.plans import loyalty, reports, spending
 
 
 def _plan(df):
@@ -103,6 +103,22 @@ def test_purchases_move_once_to_meet_buyers_and_vendors(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_vendors_purchases_meet_their_transactions_once(spark):
+    # Made-up rows: a category in two spellings, a transaction and a purchase stored twice, missing categories and prices,
+    # vendors whose spend is nothing or unknown, and purchases of unknown vendors and transactions.
+    t = made_up_tables(
+        spark, vendor=[(i, "V", "", 1) for i in (1, 2, 3)],
+        user_transaction=[(i, 1, text, None) for i, text in ((1, "rent"), (2, "Rent "), (3, None), (4, "Food"), (4, "Food"), (5, "RENT"))],
+        purchase=[(i, vendor, tx, "x", price and Decimal(price)) for i, (vendor, tx, price) in enumerate(
+            [(1, 1, "1.00"), (1, 2, "2.00"), (1, 3, "3.00"), (1, 4, "1.00"), (2, 1, "5.00"), (2, 4, "-2.50"), (3, 3, None), (9, 5, "1.00"),
+             (1, 9, "1.00")])])
+    report = spending.vendor_spend_by_category(t)
+    assert "transaction_id" not in _plan(report)
+    assert sorted(map(tuple, report.collect()), key=str) == [
+        (1, "Food", Decimal("2.00"), 2, 0.25), (1, "Rent ", Decimal("3.00"), 2, 0.375), (1, None, Decimal("3.00"), 1, 0.375),
+        (2, "Food", Decimal("-5.00"), 2, None), (2, "Rent ", Decimal("5.00"), 1, None), (3, None, None, 1, None)]
+
+
 def test_a_task_that_joins_tiers_groups_once(spark):
     # Made-up users: in one tier, in both and in none; one is stored twice.
     t = made_up_tables(spark, user_account=[(i, "A", "B", "", 1) for i in (1, 2, 3, 3)], free_account=[(1, "F"), (2, "F"), (2, "F"), (9, "F")],
