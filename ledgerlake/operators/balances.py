apply_balance_batches: move updates once to order them by account

Symptom: apply_balance_batches shuffled many times its input: 280 MB written and 280 MB read for 30 MB of tables.
Evidence: All updates moved by month, twice, only to leave out published months. To order them by account, each account had a window for each month. Most of these hold one update, so the maxima carried between windows were nearly as many as the updates and moved three times. Updates also carried copies of their own values.
Fix: The list of published batches, one row for each, is broadcast. An account has a single window, unless it has over a thousandth of all updates; only those are still split, so that a busy account doesn't fill one task. Values for the comparison are made after the updates have moved. The last balance of an account is found without moving its update number twice.
Effect: at 1 GB of input CPU 545 -> 436 s, shuffle 2.83 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.89 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 1612 -> 1310 s, shuffle 16.86 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 5.29 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 547 -> 443 s, shuffle 2.58 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -104,15 +104,14 @@ def post_updates(accounts: DataFrame, updates: DataFrame, batch: str, by_arrival
     received, money = F.unix_micros("received_at"), "decimal(18,2)"
     # The last applied update has the largest number so far; of copies it is the first, so later is smaller here.
     seen = lambda seq, at, balance: F.struct(seq.alias("seq"), (-at).alias("at"), (-balance).cast(money).alias("balance"))
-    rows = updates.withColumn("_seen", F.when(F.col("new_balance").isNotNull(),
-                                              seen(F.col("update_seq"), received, F.col("new_balance"))))
+    update = F.when(F.col("new_balance").isNotNull(), seen(F.col("update_seq"), received, F.col("new_balance")))
     known = accounts.select("bank_account_id", seen(F.coalesce("last_update_seq", F.lit(-1 << 63)), F.lit(0).cast("long"),
-                                                    F.col("balance_amount")).alias("_seen"))
+                                                    F.col("balance_amount")).alias("_last"))
     first, width = ("received_at", width or 3_600_000_000) if by_arrival else ("update_seq", width or 1 << 20)
     order = [batch, first, "update_seq", "received_at", "new_balance", "change_date"]
     place = received if by_arrival else F.col("update_seq")
     bucket = F.struct(batch, F.floor(place / F.lit(width)).alias("part"))
-    placed = largest_before(rows, ["bank_account_id"], order, "_seen", "_last", bucket, known)
+    placed = largest_before(updates, "bank_account_id", order, update, "_last", bucket, known)
     old, new = (-F.col("_last.balance")).cast(money), F.col("new_balance")
     outcome = (F.when(F.col("_last").isNull() | new.isNull(), "ignored")
                .when(F.col("update_seq") <= F.col("_last.seq"), "stale")

@@ -11,7 +11,7 @@ operators here avoid that:
 * :func:`previous_value` is ``lag`` over a per-key sequence, computed inside
   buckets of bounded sequence width, with a second, much smaller window that
   carries the last value of one bucket into the next.
-* :func:`largest_before` is a running maximum, in buckets and across them in the same way.
+* :func:`largest_before` is a running maximum, in buckets and across them in the same way for keys with many rows.
 * :func:`top_k` keeps the first ``k`` rows per group; Spark inserts a partial
   group limit before the shuffle, so a hot group ships at most ``k`` rows per
   input partition.
@@ -180,26 +180,35 @@ def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
             .drop("_local", "_prefix", *bnames))
 
 
-def largest_before(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], value: str, out_col: str,
+#: A key with a larger share of all rows is ordered in several windows.
+BUSY_SHARE = 0.001
+
+
+def largest_before(df: DataFrame, key: str, order: Sequence[str | Column], value: Column, out_col: str,
                    bucket: Column, initial: DataFrame) -> DataFrame:
     """Add ``out_col``, the largest ``value`` among the rows before each one in ``order`` within ``key``.
 
-    ``initial`` has one row per key, with a ``value`` that comes before all others; ``out_col`` is null for rows
-    whose key it lacks, and for no others. Null values never count. ``bucket`` must coarsen ``order``: every window
-    spans one bucket, and bucket maxima are carried on by a window over one row per bucket.
+    ``initial`` has one row per key, whose ``out_col`` is a value that comes before all others; the result is null for
+    rows whose key it lacks, and for no others. Null values never count. A key has one window, but a busy one has a window
+    for each ``bucket``, which must coarsen ``order``; bucket maxima are carried on by a window over one row per bucket.
     """
-    keys = list(key)
-    bucketed = df.withColumn("_bucket", bucket)
-    before = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.max(value).over(before))
-    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (bucketed.groupBy(*keys, "_bucket").agg(F.max(value).alias("_most"))
-               .select(*keys, "_bucket", F.max("_most").over(across).alias("_carried"))
-               .join(initial.select(*keys, F.col(value).alias("_initial")), keys)
-               .select(*keys, "_bucket", F.greatest("_carried", "_initial").alias("_carried")))
-    return (local.join(carried, [*keys, "_bucket"], "left")
-            .withColumn(out_col, F.when(F.col("_carried").isNotNull(), F.greatest("_local", "_carried")))
-            .drop("_bucket", "_local", "_carried"))
+    common = df.stat.freqItems([key], BUSY_SHARE).first()[0] or []  # all busy keys, and perhaps some others
+    busy = F.col(key).isNull() | F.col(key).isin([k for k in common if k is not None])
+    bucketed = df.withColumn("_bucket", F.struct(F.when(busy, bucket).alias("part")))  # a struct, since nulls don't join
+    before = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Dealt out first, so that the values, which the window adds as a column, don't move. Rows take more memory with them,
+    # so parts that are small without them are not merged.
+    local = bucketed.repartition(_partitions(df, None), key, "_bucket").withColumn("_local", F.max(value).over(before))
+    across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    first = initial.select(key, F.col(out_col).alias("_first"))
+    carried = (bucketed.where(busy).groupBy(key, "_bucket").agg(F.max(value).alias("_most"))
+               .select(key, "_bucket", F.max("_most").over(across).alias("_carried"))
+               .join(first, key).select(key, "_bucket", F.greatest("_carried", "_first").alias("_first")))
+    whole = F.struct(F.lit(None).cast(bucketed.schema["_bucket"].dataType["part"].dataType).alias("part")).alias("_bucket")
+    firsts = first.where(~busy).select(key, whole, "_first").union(carried)
+    return (local.join(firsts, [key, "_bucket"], "left")
+            .withColumn(out_col, F.when(F.col("_first").isNotNull(), F.greatest("_local", "_first")))
+            .drop("_bucket", "_local", "_first"))
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], k: int,

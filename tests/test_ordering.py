@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import ordering
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.operators.ordering import dense_ids, gapless_start, previous_value, rank_within, running_sum, top_k
 
@@ -110,3 +111,22 @@ def test_gapless_start_needs_every_value_once(spark):
     start = lambda *values: gapless_start(spark.createDataFrame([(v,) for v in values], "v long"), "v")
     assert start(7, 5, 6) == 5 and start(*range(-70, 200)) == -70
     assert [start(1, 1, 3), start(1, 2, 4), start(1, None, 2), start(None), start(), start(-(1 << 63), (1 << 63) - 1)] == [None] * 6
+
+
+def test_only_busy_keys_have_their_largest_value_carried_from_window_to_window(spark, monkeypatch):
+    # Made-up rows: key 0 has over half of them; some keys and values are missing, and keys from 80 are unknown.
+    draw = random.Random(5)
+    given = [(draw.choice([None, *range(90)]) if i % 2 else 0, i, draw.choice([None, draw.randint(0, 400)])) for i in range(400)]
+    known = spark.createDataFrame([(k, k) for k in range(80)], "k long, most long")
+    df = spark.createDataFrame(given, "k long, place long, v long")
+    want, so_far = [], {k: k for k in range(80)}
+    for k, place, v in given:
+        want.append((place, k, so_far.get(k)))
+        if k in so_far and v is not None:
+            so_far[k] = max(so_far[k], v)
+    for share in (0.0005, 0.4):
+        monkeypatch.setattr(ordering, "BUSY_SHARE", share)
+        got = ordering.largest_before(df, "k", ["place"], F.col("v"), "most", F.floor(F.col("place") / 50), known)
+        assert sorted(((r.place, r.k, r.most) for r in got.collect()), key=lambda r: r[0]) == want
+        carried = "IN (cast(0 as bigint))" in got._jdf.queryExecution().analyzed().toString()
+        assert carried == (share > 0.1)  # of key 0 only

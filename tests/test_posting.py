@@ -80,6 +80,20 @@ def test_a_batch_that_fails_between_its_tables_leaves_nothing(spark, out_dir, mo
     assert posting.history(store).count() > 0 and posting.posted_balances(store).count() > 0
 
 
+def test_updates_stay_in_place_to_leave_out_published_batches(spark, out_dir, monkeypatch):
+    _, _, stored, updates = made_up(spark, 60)
+    plans = []
+
+    def seen(accounts, due, *rest):
+        plans.append(due._jdf.queryExecution().executedPlan().toString())
+        return post_updates(accounts, due, *rest)
+
+    monkeypatch.setattr(posting, "post_updates", seen)
+    for _ in range(2):  # with an empty log and with a stored one
+        posting.apply_balance_batches(spark, stored, updates, out_dir)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("by_arrival, width", [(True, 3_600_000_000), (False, 16)])
 def test_one_busy_account_spreads_over_windows_without_python(spark, by_arrival, width):
     accounts, rows, stored, updates = made_up(spark)
